@@ -71,4 +71,4 @@ def date_token(c: Column | str) -> Column:
 def parse_day_first_date(c: Column | str) -> Column:
     """Date from the first day-first token; null when missing or impossible (30/02)."""
     tok = date_token(c)
-    return F.when(tok != "", F.try_to_date(tok, F.lit(DATE_FORMAT)))
+    return F.when(tok != "", F.try_to_date(tok, DATE_FORMAT))
