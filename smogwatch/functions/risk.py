@@ -28,4 +28,7 @@ def risk_class(c: Column | str, bounds: tuple[float, ...] = RISK_BOUNDS) -> Colu
 def risk_name(c: Column | str, names: tuple[str, ...] = RISK_NAMES) -> Column:
     """Display name of an integer risk class; null for null."""
     r = F.col(c) if isinstance(c, str) else c
-    return F.element_at(F.array(*[F.lit(n) for n in names]), r + 1)
+    expr = F.when(r == 0, F.lit(names[0]))
+    for i, name in enumerate(names[1:], start=1):
+        expr = expr.when(r == i, F.lit(name))
+    return expr
