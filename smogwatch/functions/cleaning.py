@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 # (or a bare fraction), optional exponent. Rejects NaN, Infinity, decimal
 # commas and Java's type suffixes such as "1d".
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Characters a decimal number may hold. Text made only of these that also
+# casts to a double is exactly a DECIMAL_PATTERN match; checking it with
+# translate() avoids running a regex per cell.
+DECIMAL_CHARS = "0123456789+-.eE"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Day-first date token as written in the exports.
 DATE_TOKEN_PATTERN = r"(\d{2}/\d{2}/\d{4})"
@@ -27,15 +31,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _number_or_null(t: Column) -> Column:
+    return F.when(F.translate(t, DECIMAL_CHARS, "") == F.lit(""), t.try_cast("double"))
+
+
 def is_decimal_text(c: Column | str) -> Column:
     """True when the space-trimmed text is a decimal number; null for null."""
-    return F.trim(_col(c)).rlike(DECIMAL_PATTERN)
+    t = F.trim(_col(c))
+    return F.when(t.isNotNull(), _number_or_null(t).isNotNull())
 
 
 def parse_decimal(c: Column | str) -> Column:
     """Space-trimmed text read as a double; anything else becomes null."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return _number_or_null(F.trim(_col(c)))
 
 
 def is_bad_number(c: Column | str) -> Column:
@@ -44,7 +52,7 @@ def is_bad_number(c: Column | str) -> Column:
     Null and empty text are missing values, not bad ones, so they give false.
     """
     t = F.trim(_col(c))
-    return F.coalesce((t != F.lit("")) & ~t.rlike(DECIMAL_PATTERN), F.lit(False))
+    return F.coalesce((t != F.lit("")) & _number_or_null(t).isNull(), F.lit(False))
 
 
 def parse_flag(c: Column | str) -> Column:

@@ -18,7 +18,12 @@ FIELD_PATTERN = ',((?:"[^"]*"|[^,"]+|")*)'
 
 
 def split_fields(line: Column | str) -> Column:
-    """Array of the fields of a comma-separated line, quotes removed."""
+    """Array of the fields of a comma-separated line, quotes removed.
+
+    Lines without a double quote (nearly all) take a plain split; only
+    quoted lines pay for the quote-aware regex.
+    """
     c = F.col(line) if isinstance(line, str) else line
-    raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.regexp_replace(f, '"', ""))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(FIELD_PATTERN), 1)
+    return F.when(F.instr(c, '"') > 0, F.transform(quoted, lambda f: F.regexp_replace(f, '"', ""))) \
+            .otherwise(F.split(c, ",", -1))

@@ -15,14 +15,14 @@ partition, so no per-file result ever passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogwatch.functions import (
     clean_comment, date_token, hash_draw, is_bad_number, parse_day_first_date, parse_decimal,
     parse_flag, parse_int, risk_class, risk_name,
 )
-from smogwatch.functions.cleaning import DECIMAL_PATTERN, INTEGER_PATTERN
+from smogwatch.functions.cleaning import INTEGER_PATTERN, is_decimal_text
 from smogwatch.operators.fields import FIELD_PATTERN, split_fields
 from smogwatch.operators.joins import bounded_broadcast
 from smogwatch.plans import sqltext as S
@@ -39,14 +39,30 @@ SEED = 42
 
 
 def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines within their file's data range, with their fields split: (file_id, line_no, line, fields)."""
+    """Lines within their file's data range, with their fields split: (file_id, line_no, line, ..., fields).
+
+    The ranges (one row per file) are a checked broadcast, so the lines are
+    filtered and parsed where they are scanned, with no shuffle.
+    """
     ranges = bounded_broadcast(files.select("file_id", "first_line", "last_line"))
     kept = lines.join(ranges, "file_id").where(F.col("line_no").between(F.col("first_line"), F.col("last_line")))
-    return kept.select("file_id", "line_no", "line", split_fields("line").alias("fields"))
+    return kept.drop("first_line", "last_line").withColumn("fields", split_fields("line"))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parsing is CPU-bound; a small table stored in a few row groups would
+    otherwise be parsed by a few tasks. Large inputs already have many
+    splits and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def export_data_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return data_lines(read_table(spark, base_dir, "export_lines"), read_table(spark, base_dir, "export_files"))
+    lines = spread_small_scan(read_table(spark, base_dir, "export_lines"))
+    return data_lines(lines, read_table(spark, base_dir, "export_files"))
 
 
 def typed_rows(good: DataFrame) -> DataFrame:
@@ -153,8 +169,9 @@ def export_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     files = read_table(spark, base_dir, "export_files")
     prev = F.lag("line").over(Window.partitionBy("file_id").orderBy("line_no"))
     with_prev = lines.withColumn("_repeat", F.coalesce(F.col("line") == prev, F.lit(False)))
-    dl = data_lines(with_prev, files).join(
-        with_prev.select("file_id", "line_no", "_repeat"), ["file_id", "line_no"])
+    # The lag window is the only shuffle: lines move to their file's partition once,
+    # and the per-file aggregate below reuses that partitioning.
+    dl = data_lines(with_prev, files)
     f = F.col("fields")
     good = F.size(f) == FIELD_COUNT
     meas = [F.get(f, 2), F.get(f, 3), F.get(f, 6), F.get(f, 7)]
@@ -212,7 +229,7 @@ def export_infer_types(spark: SparkSession, base_dir: str) -> DataFrame:
     per_pos = cells.groupBy("position").agg(
         F.count(F.lit(1)).alias("non_empty"),
         F.count(F.when(parse_int("v").isNotNull(), 1)).alias("_ints"),
-        F.count(F.when(F.col("v").rlike(DECIMAL_PATTERN), 1)).alias("_decimals"))
+        F.count(F.when(is_decimal_text("v"), 1)).alias("_decimals"))
     positions = spark.range(1, FIELD_COUNT + 1).select(F.col("id").cast("int").alias("position"))
     joined = positions.join(F.broadcast(per_pos), "position", "left").fillna(0, ["non_empty", "_ints", "_decimals"])
     inferred = (F.when(F.col("non_empty") == 0, "string")
@@ -280,16 +297,31 @@ EXPORT_TO_LONG_SQL = "WITH" + _LONG_CTE + """
 SELECT * FROM long_rows"""
 
 
+def file_means(rows: DataFrame, only: Column | None = None) -> DataFrame:
+    """Per file, the mean of each measurement's non-null values (rounded to 6 decimals), optionally over some rows only.
+
+    A partial+final hash aggregate: a file with many rows is combined
+    map-side, and the result has one row per file.
+    """
+    pick = (lambda c: F.when(only, F.col(c))) if only is not None else F.col
+    return rows.groupBy("file_id").agg(*[F.round(F.avg(pick(c)), 6).alias(f"_mean_{c}") for c in MEASUREMENTS])
+
+
+def impute_file_means(rows: DataFrame, means: DataFrame) -> DataFrame:
+    """Fill null measurements with their file's mean; the means (one row per file) join as a checked broadcast."""
+    joined = rows.join(bounded_broadcast(means), "file_id", "left")
+    return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_mean_{c}")) for c in MEASUREMENTS}) \
+                 .drop(*[f"_mean_{c}" for c in MEASUREMENTS])
+
+
 def label_rows(rows: DataFrame) -> DataFrame:
     """Impute per-file means, fill flags, add date parts, risk classes and the two-site stratum.
 
     A null measurement takes the mean of its column's non-null values over
     the file's rows (rounded to 6 decimals); a column with no values stays
-    null. Means are window aggregates over the file partition.
+    null.
     """
-    w = Window.partitionBy("file_id")
-    imputed = {c: F.coalesce(F.col(c), F.round(F.avg(c).over(w), 6)) for c in MEASUREMENTS}
-    out = rows.withColumns(imputed).withColumns({
+    out = impute_file_means(rows, file_means(rows)).withColumns({
         "flag_a": F.coalesce("flag_a", F.lit(0)), "flag_b": F.coalesce("flag_b", F.lit(0)),
         "day": F.dayofmonth("date"), "month": F.month("date"), "year": F.year("date"),
         "risk_a": risk_class("avg_a"), "risk_b": risk_class("avg_b")})
@@ -388,15 +420,20 @@ STRATUM_FRACTIONS_SQL = "WITH" + _STRATA_CTE + """
 SELECT stratum, n, share_weighted, uniform, n * share_weighted AS expected_rows FROM frac"""
 
 
-def hash_sample(lab: DataFrame, fractions: DataFrame, rate_col: str = "share_weighted") -> DataFrame:
-    """Rows whose draw falls below their stratum's rate; an unlisted or null stratum has rate 0.
+def with_sampled_flag(lab: DataFrame, fractions: DataFrame, rate_col: str = "share_weighted") -> DataFrame:
+    """Add ``draw`` and ``sampled``: the draw falls below the stratum's rate (an unlisted or null stratum has rate 0).
 
     ``fractions`` has one row per stratum (at most 16), so broadcasting it is bounded.
     """
     rates = F.broadcast(fractions.select("stratum", F.col(rate_col).alias("_rate")))
-    return (with_draw(lab).join(rates, "stratum", "left")
-            .where(F.col("stratum").isNotNull() & (F.col("draw") < F.coalesce(F.col("_rate"), F.lit(0.0))))
-            .drop("_rate"))
+    flagged = with_draw(lab).join(rates, "stratum", "left")
+    sampled = F.col("stratum").isNotNull() & (F.col("draw") < F.coalesce(F.col("_rate"), F.lit(0.0)))
+    return flagged.withColumn("sampled", sampled).drop("_rate")
+
+
+def hash_sample(lab: DataFrame, fractions: DataFrame, rate_col: str = "share_weighted") -> DataFrame:
+    """Rows whose draw falls below their stratum's rate."""
+    return with_sampled_flag(lab, fractions, rate_col).where(F.col("sampled")).drop("sampled")
 
 
 def sampled_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -417,15 +454,22 @@ STRATIFIED_HASH_SAMPLE_SQL = "WITH" + _SAMPLE_CTE + """
 SELECT file_id, line_no, stratum, draw FROM sampled"""
 
 
-def holdout_rows(lab: DataFrame, sampled: DataFrame) -> DataFrame:
-    """All rows minus the sampled rows, compared whole (null equals null) and de-duplicated (EXCEPT DISTINCT)."""
-    return lab.select(*LABEL_COLUMNS).subtract(sampled.select(*LABEL_COLUMNS))
+def holdout_rows(flagged: DataFrame) -> DataFrame:
+    """All rows minus the sampled rows, compared whole (null equals null) and de-duplicated.
+
+    Because the sample is a subset of the rows, ``rows EXCEPT DISTINCT
+    sample`` is the set of distinct rows none of whose copies was sampled:
+    one grouping by the whole row (partial aggregation map-side) instead of a
+    set difference that shuffles and re-derives both sides.
+    """
+    return (flagged.groupBy(*LABEL_COLUMNS).agg(F.max("sampled").alias("_any"))
+            .where(~F.col("_any")).drop("_any"))
 
 
 def holdout_except(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test set as a set difference of whole rows: repeated lines collapse and a sampled row removes all copies."""
     lab = label_table(spark, base_dir)
-    return holdout_rows(lab, hash_sample(lab, fractions_of(stratum_counts_of(lab))))
+    return holdout_rows(with_sampled_flag(lab, fractions_of(stratum_counts_of(lab))))
 
 
 HOLDOUT_EXCEPT_SQL = "WITH" + _SAMPLE_CTE + f"""
@@ -455,9 +499,7 @@ def impute_from_training_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Impute missing measurements with per-file means of training rows only, then relabel."""
     rows = with_draw(ingest_rows(spark, base_dir))
     rows = rows.withColumn("split", F.when(F.col("draw") < TRAIN_RATE, "train").otherwise("test"))
-    w = Window.partitionBy("file_id")
-    train_mean = {c: F.round(F.avg(F.when(F.col("split") == "train", F.col(c))).over(w), 6) for c in MEASUREMENTS}
-    out = rows.withColumns({c: F.coalesce(F.col(c), m) for c, m in train_mean.items()})
+    out = impute_file_means(rows, file_means(rows, only=F.col("split") == "train"))
     return out.select("file_id", "line_no", "split", *MEASUREMENTS,
                       risk_class("avg_a").alias("risk_a"), risk_class("avg_b").alias("risk_b"))
 
@@ -480,14 +522,14 @@ def split_rule_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     Shows the share-weighted rule's shrinkage and the rows the set difference loses.
     """
     lab = label_table(spark, base_dir)
-    counts = stratum_counts_of(lab)
-    sampled = hash_sample(lab, fractions_of(counts))
-    weighted = sampled.groupBy("stratum").agg(F.count(F.lit(1)).alias("train_weighted"))
-    test_except = holdout_rows(lab, sampled).groupBy("stratum").agg(F.count(F.lit(1)).alias("test_except"))
-    uniform = (split_rows(lab).where(F.col("stratum").isNotNull()).groupBy("stratum")
-               .agg(F.count(F.when(F.col("split") == "train", 1)).alias("train_uniform"),
-                    F.count(F.when(F.col("split") == "test", 1)).alias("test_uniform")))
-    out = counts.join(weighted, "stratum", "left").join(test_except, "stratum", "left").join(uniform, "stratum", "left")
+    flagged = with_sampled_flag(lab, fractions_of(stratum_counts_of(lab)))
+    per_stratum = flagged.where(F.col("stratum").isNotNull()).groupBy("stratum").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("sampled"), 1)).alias("train_weighted"),
+        F.count(F.when(F.col("draw") < TRAIN_RATE, 1)).alias("train_uniform"),
+        F.count(F.when(F.col("draw") >= TRAIN_RATE, 1)).alias("test_uniform"))
+    test_except = holdout_rows(flagged).groupBy("stratum").agg(F.count(F.lit(1)).alias("test_except"))
+    out = per_stratum.join(test_except, "stratum", "left")
     return out.select("stratum", "n", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                         for c in ("train_weighted", "test_except", "train_uniform", "test_uniform")])
 
