@@ -1,12 +1,16 @@
 """Jobs over the live message feed: current readings, rolling means, risk hours and data quality.
 
-Plan shape: the feed is hash-partitioned once by ``monitor_id``. Every
-per-monitor step after that (current-version pick, rolling windows, runs,
-ranks, per-monitor aggregates) finds its input already clustered and adds no
-shuffle. Station-level results first aggregate per monitor inside those
-partitions, then shuffle only the small per-monitor partials, so a station
-that hosts a large share of the monitors is combined map-side rather than in
-one task.
+Plan shape: copies of a message are collapsed before anything is shuffled
+whole. Picking the current version per monitor-hour is a top-1 window whose
+partial limit runs map-side, so resends and corrections never reach one
+task in bulk, however many copies a message has. The de-duplicated readings
+(at most one per monitor and hour) are then hash-partitioned once by
+``monitor_id``; every per-monitor step after that (rolling windows, runs,
+ranks, per-monitor aggregates) finds its input clustered and adds no
+shuffle. Reports over raw messages first reduce to distinct messages with
+partial aggregation. Station-level results aggregate per monitor first and
+shuffle only those partials, so a station hosting a large share of the
+monitors is combined map-side rather than in one task.
 """
 
 from __future__ import annotations
@@ -25,14 +29,14 @@ from smogwatch.plans import sqltext as S
 from smogwatch.sources import read_table
 
 
-def feed_by_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw feed, hash-partitioned by monitor so per-monitor steps need no further shuffle."""
-    return read_table(spark, base_dir, "reading_feed").repartition("monitor_id")
+def feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw feed, as received."""
+    return read_table(spark, base_dir, "reading_feed")
 
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned current reading per monitor-hour (see ``operators.versions``)."""
-    return hourly_readings(feed_by_monitor(spark, base_dir))
+    """Cleaned current reading per monitor-hour, hash-partitioned by monitor for the per-monitor steps."""
+    return hourly_readings(feed_rows(spark, base_dir)).repartition("monitor_id")
 
 
 def rolled_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -281,7 +285,7 @@ GROUP BY m.station_id, s.station_code, r.day"""
 
 def correction_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monitor-hours with more than one version: the first and the valid version, and whether the class changed."""
-    feed = feed_by_monitor(spark, base_dir).withColumn("ts", F.date_trunc("hour", "obs_ts"))
+    feed = feed_rows(spark, base_dir).withColumn("ts", F.date_trunc("hour", "obs_ts"))
     version = F.struct("received_ts", "msg_id", "co_raw", "avg8_raw")
     msgs = feed.groupBy("monitor_id", "ts", "msg_id").agg(F.max(version).alias("v"))
     hours = msgs.groupBy("monitor_id", "ts").agg(
@@ -311,7 +315,7 @@ FROM g"""
 
 def feed_problem_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct feed message with a data problem, and all its reasons in a fixed order."""
-    feed = feed_by_monitor(spark, base_dir)
+    feed = feed_rows(spark, base_dir)
     mon = bounded_broadcast(monitor_stations(read_table(spark, base_dir, "monitors"),
                                              read_table(spark, base_dir, "stations")))
     joined = feed.join(mon, "monitor_id", "left")
@@ -326,8 +330,8 @@ def feed_problem_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     ]
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda r: r.isNotNull())
     flagged = joined.select("msg_id", "monitor_id", reasons.alias("reasons")).where(F.size("reasons") > 0)
-    # Copies of a message share msg_id and monitor, so this de-duplication stays inside the monitor partitions.
-    return flagged.dropDuplicates(["monitor_id", "msg_id"]).select("msg_id", "monitor_id", "reasons")
+    # Problems are checked per row, so only flagged rows are de-duplicated; copies collapse map-side.
+    return flagged.dropDuplicates(["msg_id"]).select("msg_id", "monitor_id", "reasons")
 
 
 FEED_PROBLEM_ROWS_SQL = f"""
@@ -350,10 +354,11 @@ SELECT msg_id, monitor_id, reasons FROM r WHERE len(reasons) > 0"""
 
 def feed_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per monitor: resends, corrections, late and clock-skewed messages, and unusable values."""
-    feed = feed_by_monitor(spark, base_dir)
+    feed = feed_rows(spark, base_dir)
     mon = bounded_broadcast(monitor_stations(read_table(spark, base_dir, "monitors"),
                                              read_table(spark, base_dir, "stations")))
     typed = F.upper(F.trim("station_code"))
+    # Distinct messages first (partial aggregation collapses copies map-side), then per-hour and per-monitor counts.
     msgs = (feed.groupBy("monitor_id", "msg_id").agg(
                 F.count(F.lit(1)).alias("copies"),
                 F.first("obs_ts").alias("obs_ts"), F.first("received_ts").alias("received_ts"),

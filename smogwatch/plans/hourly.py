@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from smogwatch.operators.joins import bounded_broadcast, monitor_stations
 from smogwatch.plans import sqltext as S
 from smogwatch.plans.exports import _LONG_CTE, export_to_long
-from smogwatch.plans.feed import feed_by_monitor, readings
+from smogwatch.plans.feed import feed_rows, readings
 from smogwatch.sources import read_table
 
 HOURLY_COLUMNS = ["monitor_id", "ts", "co", "avg_8h", "flag", "comment", "origin"]
@@ -93,7 +93,7 @@ def monitor_reference_check(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.when(F.col("removed").isNotNull() & (day >= F.col("removed")), 1)).alias("_after"))
     codes = bounded_broadcast(monitor_stations(mons, read_table(spark, base_dir, "stations")))
     typed = F.upper(F.trim("station_code"))
-    wrong = (feed_by_monitor(spark, base_dir).join(codes, "monitor_id")
+    wrong = (feed_rows(spark, base_dir).join(codes, "monitor_id")
              .where(typed.isNotNull() & (typed != F.col("monitor_station_code")))
              .groupBy("monitor_id").agg(F.countDistinct("msg_id").alias("wrong_station")))
     return per_monitor.join(wrong, "monitor_id", "left").select(
