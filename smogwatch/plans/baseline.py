@@ -125,3 +125,20 @@ def station_baseline_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     st = bounded_broadcast(read_table(spark, base_dir, "stations").select("station_id", "station_code"))
     return (metrics.join(monitors, ["station_id", "split"]).join(st, "station_id")
             .select("station_id", "station_code", "split", "rows", "monitors", "accuracy", "f1"))
+
+
+STATION_BASELINE_METRICS_SQL = "WITH" + BASELINE_SCORED_CTE + """,
+cls AS (SELECT station_id, split, label AS c FROM scored UNION SELECT station_id, split, prediction FROM scored),
+st AS (
+  SELECT k.station_id, k.split, k.c,
+    (SELECT count(*) FROM scored s WHERE s.station_id = k.station_id AND s.split = k.split AND s.label = k.c AND s.prediction = k.c) AS tp,
+    (SELECT count(*) FROM scored s WHERE s.station_id = k.station_id AND s.split = k.split AND s.label = k.c) AS n,
+    (SELECT count(*) FROM scored s WHERE s.station_id = k.station_id AND s.split = k.split AND s.prediction = k.c) AS m
+  FROM cls k),
+pr AS (SELECT *, CASE WHEN m > 0 THEN tp / m ELSE 0 END AS p, CASE WHEN n > 0 THEN tp / n ELSE 0 END AS r FROM st),
+prf AS (SELECT *, CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0 END AS f FROM pr),
+agg AS (SELECT station_id, split, sum(n) AS rows, sum(tp) / sum(n) AS accuracy, sum(n * f) / sum(n) AS f1
+        FROM prf GROUP BY station_id, split),
+mons AS (SELECT station_id, split, count(DISTINCT monitor_id) AS monitors FROM scored GROUP BY station_id, split)
+SELECT a.station_id, s.station_code, a.split, CAST(a.rows AS BIGINT) AS rows, m.monitors, a.accuracy, a.f1
+FROM agg a JOIN mons m USING (station_id, split) JOIN stations s ON s.station_id = a.station_id"""

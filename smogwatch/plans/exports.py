@@ -8,9 +8,11 @@ cells, impute per-file means, label risk classes and form the reproducible
 stratified and hash splits used by the modelling job.
 
 Plan shape: lines are joined to their file's line range (export_files is a
-checked broadcast), parsed with JVM regex functions inside whole-stage code
-generation, and per-file statistics are window aggregates over the file's
-partition, so no per-file result ever passes through the driver.
+checked broadcast) and parsed where they are scanned, with built-in
+functions inside whole-stage code generation. Per-file means are a
+partial+final aggregate (one row per file) joined back as a checked
+broadcast, so rows are never shuffled or sorted by file for them, and no
+per-file result passes through the Spark driver.
 """
 
 from __future__ import annotations

@@ -13,7 +13,8 @@ import pytest
 from conftest import data_dir
 from oracle import compare, duckdb_result
 
-MODULES = ["smogwatch.plans.feed", "smogwatch.plans.baseline", "smogwatch.plans.exports", "smogwatch.plans.hourly"]
+MODULES = ["smogwatch.plans.feed", "smogwatch.plans.baseline", "smogwatch.plans.exports", "smogwatch.plans.hourly",
+           "smogwatch.plans.network"]
 
 
 def _pairs():
