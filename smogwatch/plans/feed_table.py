@@ -35,12 +35,32 @@ def read_partitions(spark: SparkSession, path: str, days: list, column: str = "d
     return table.where(F.col(column).isin(days))
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str = "day") -> None:
+def clustered_for_write(df: DataFrame, column: str = "day", spread: int = 1, within: str = "monitor_id") -> DataFrame:
+    """Hash-partition rows by ``column`` (and a salt of ``within`` into ``spread`` parts) before a partitioned write.
+
+    With ``spread`` 1 each partition value is written by one task, so a table
+    gets one file per day instead of one per task and day. A batch touching
+    few days passes a larger ``spread`` so its days still use every task.
+    A day of the current-readings table holds at most one row per monitor
+    and hour, which bounds the largest write task.
+    """
+    if spread <= 1 or within not in df.columns:
+        return df.repartition(column)
+    return df.repartition(column, F.pmod(F.xxhash64(within), F.lit(spread)))
+
+
+def overwrite_partitions(df: DataFrame, path: str, column: str = "day", spread: int = 1) -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered_for_write(df, column, spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(column).parquet(path))
 
 
+def touched_days(feed_rows: DataFrame) -> list:
+    """UTC days of the hours a batch of feed rows measures (one cheap, column-pruned distinct)."""
+    day = F.to_date(F.date_trunc("hour", "obs_ts")).alias("day")
+    return sorted(r.day for r in feed_rows.select(day).distinct().collect())
+
+
 def candidate_rows(feed_rows: DataFrame, monitors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaned latest version per monitor-hour of a batch, and the batch rows whose monitor is unknown."""
     mon = bounded_broadcast(monitors.select("monitor_id", "station_id"))
@@ -60,18 +80,22 @@ def merge_feed(spark: SparkSession, feed_rows: DataFrame, monitors: DataFrame, t
     batch, overwritten on replay) instead of the table.
     """
     cand, unknown = candidate_rows(feed_rows, monitors)
-    cand = cand.checkpoint()
     if quarantine_path is not None:
         where = f"{quarantine_path.rstrip('/')}/batch={batch_id if batch_id is not None else 0}"
         unknown.write.mode("overwrite").parquet(where)
     # Days are bounded by the time span a batch covers, so this list is small.
-    days = [r.day for r in cand.select("day").distinct().collect()]
+    days = touched_days(feed_rows)
     if not days:
         return []
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = max(1, -(-partitions // len(days)))
     stored = read_partitions(spark, table_path, days)
-    both = cand if stored is None else cand.unionByName(stored.select(*TABLE_COLUMNS, "day"))
-    merged = latest_per_key(both, ["monitor_id", "ts"]).checkpoint()
-    overwrite_partitions(merged, table_path)
+    if stored is None:
+        overwrite_partitions(cand, table_path, spread=spread)
+    else:
+        both = cand.unionByName(stored.select(*TABLE_COLUMNS, "day"))
+        # Checkpointed so the overwrite never reads the files it replaces.
+        overwrite_partitions(latest_per_key(both, ["monitor_id", "ts"]).checkpoint(), table_path, spread=spread)
     return days
 
 

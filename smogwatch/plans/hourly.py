@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogwatch.operators.joins import bounded_broadcast, monitor_stations
+from smogwatch.plans.feed_table import clustered_for_write
 from smogwatch.plans import sqltext as S
 from smogwatch.plans.exports import _LONG_CTE, export_to_long
 from smogwatch.plans.feed import feed_rows, readings
@@ -36,8 +37,7 @@ def all_hourly_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_hourly_table(hourly: DataFrame, path: str) -> None:
     """Write the hourly table partitioned by UTC day, for time-range reads that prune folders."""
-    (hourly.withColumn("day", F.to_date("ts"))
-           .repartition("day")
+    (clustered_for_write(hourly.withColumn("day", F.to_date("ts")), "day")
            .sortWithinPartitions("day", "monitor_id", "ts")
            .write.mode("errorifexists").partitionBy("day").parquet(path))
 

@@ -42,7 +42,8 @@ def export_label_table_job(spark: SparkSession, base_dir: str, out_dir: str | No
 def label_feed_readings_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the labelled hourly feed readings, partitioned by year and month; return them."""
     path = _out(spark, out_dir, "feed-labels")
-    (label_feed_readings(spark, base_dir).withColumn("_year", F.col("year")).withColumn("_month", F.col("month"))
+    labelled = label_feed_readings(spark, base_dir).withColumn("_year", F.col("year")).withColumn("_month", F.col("month"))
+    (labelled.repartition("_year", "_month", "monitor_id")
      .write.mode("errorifexists").partitionBy("_year", "_month").parquet(path))
     return spark.read.parquet(path).select(*LABEL_FEED_COLUMNS)
 
