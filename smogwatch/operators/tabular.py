@@ -125,7 +125,7 @@ def stratified_sample(df: DataFrame, key: str, fractions: DataFrame, seed: int =
     the number of strata.
     """
     if id_cols:
-        rates = F.broadcast(fractions.select(key, F.col("fraction").alias("_rate")))
+        rates = bounded_broadcast(fractions.select(key, F.col("fraction").alias("_rate")))
         drawn = df.join(rates, key, "left").withColumn("_draw", hash_draw(*id_cols, seed=seed))
         return (drawn.where(F.col(key).isNotNull() & (F.col("_draw") < F.coalesce("_rate", F.lit(0.0))))
                 .drop("_rate", "_draw"))

@@ -233,6 +233,7 @@ def export_infer_types(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.when(parse_int("v").isNotNull(), 1)).alias("_ints"),
         F.count(F.when(is_decimal_text("v"), 1)).alias("_decimals"))
     positions = spark.range(1, FIELD_COUNT + 1).select(F.col("id").cast("int").alias("position"))
+    # Ten rows at most, one per position.
     joined = positions.join(F.broadcast(per_pos), "position", "left").fillna(0, ["non_empty", "_ints", "_decimals"])
     inferred = (F.when(F.col("non_empty") == 0, "string")
                  .when(F.col("_ints") == F.col("non_empty"), "int")
