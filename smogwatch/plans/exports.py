@@ -335,6 +335,16 @@ def label_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return label_rows(ingest_rows(spark, base_dir)).select("file_id", "line_no", *LABEL_COLUMNS)
 
 
+def stored_label_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labelled rows checkpointed to the shared checkpoint folder.
+
+    For jobs that aggregate the labelled rows several times (strata counts,
+    then the sample, then the hold-out): the rows are derived once instead of
+    once per aggregate, and the lineage a lost executor would replay is cut.
+    """
+    return label_table(spark, base_dir).checkpoint()
+
+
 def export_label_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The modelling table built from the exports (imputed, labelled, stratified)."""
     return label_table(spark, base_dir)
@@ -440,7 +450,7 @@ def hash_sample(lab: DataFrame, fractions: DataFrame, rate_col: str = "share_wei
 
 
 def sampled_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    lab = label_table(spark, base_dir)
+    lab = stored_label_table(spark, base_dir)
     return hash_sample(lab, fractions_of(stratum_counts_of(lab)))
 
 
@@ -471,7 +481,7 @@ def holdout_rows(flagged: DataFrame) -> DataFrame:
 
 def holdout_except(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test set as a set difference of whole rows: repeated lines collapse and a sampled row removes all copies."""
-    lab = label_table(spark, base_dir)
+    lab = stored_label_table(spark, base_dir)
     return holdout_rows(with_sampled_flag(lab, fractions_of(stratum_counts_of(lab))))
 
 
@@ -524,7 +534,7 @@ def split_rule_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Shows the share-weighted rule's shrinkage and the rows the set difference loses.
     """
-    lab = label_table(spark, base_dir)
+    lab = stored_label_table(spark, base_dir)
     flagged = with_sampled_flag(lab, fractions_of(stratum_counts_of(lab)))
     per_stratum = flagged.where(F.col("stratum").isNotNull()).groupBy("stratum").agg(
         F.count(F.lit(1)).alias("n"),
