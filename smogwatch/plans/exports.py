@@ -25,7 +25,7 @@ from smogwatch.functions import (
     parse_flag, parse_int, risk_class, risk_name,
 )
 from smogwatch.functions.cleaning import INTEGER_PATTERN, is_decimal_text
-from smogwatch.operators.fields import FIELD_PATTERN, split_fields
+from smogwatch.operators.fields import FIELD_PATTERN, infer_field_types, split_fields
 from smogwatch.operators.joins import bounded_broadcast
 from smogwatch.plans import sqltext as S
 from smogwatch.sources import read_table
@@ -225,22 +225,7 @@ def export_infer_types(spark: SparkSession, base_dir: str) -> DataFrame:
     Ten positions means ten grouping keys; the per-position counts are
     combined map-side, so each task emits at most ten partial rows.
     """
-    good = export_data_lines(spark, base_dir).where(F.size("fields") == FIELD_COUNT)
-    cells = good.select(F.posexplode("fields").alias("pos", "raw")).select(
-        (F.col("pos") + 1).alias("position"), F.trim("raw").alias("v")).where(F.col("v") != "")
-    per_pos = cells.groupBy("position").agg(
-        F.count(F.lit(1)).alias("non_empty"),
-        F.count(F.when(parse_int("v").isNotNull(), 1)).alias("_ints"),
-        F.count(F.when(is_decimal_text("v"), 1)).alias("_decimals"))
-    positions = spark.range(1, FIELD_COUNT + 1).select(F.col("id").cast("int").alias("position"))
-    # Ten rows at most, one per position.
-    joined = positions.join(F.broadcast(per_pos), "position", "left").fillna(0, ["non_empty", "_ints", "_decimals"])
-    inferred = (F.when(F.col("non_empty") == 0, "string")
-                 .when(F.col("_ints") == F.col("non_empty"), "int")
-                 .when(F.col("_decimals") == F.col("non_empty"), "double")
-                 .otherwise("string"))
-    return joined.select("position", inferred.alias("inferred_type"), "non_empty",
-                         (F.col("non_empty") - F.col("_decimals")).alias("failing"))
+    return infer_field_types(export_data_lines(spark, base_dir), FIELD_COUNT)
 
 
 EXPORT_INFER_TYPES_SQL = "WITH" + _DATA_LINES_CTE + f""",

@@ -105,3 +105,18 @@ def test_split_fields_long_comment(spark):
     df = spark.createDataFrame([(line,)], "line string")
     f = df.select(split_fields("line").alias("f")).first().f
     assert len(f) == 10 and f[5] == long
+
+
+def test_parse_csv_and_infer_types(spark):
+    from smogwatch.operators.fields import infer_field_types, parse_csv
+
+    # Made-up lines: a quoted comma, a bad number, a short line and a 64-bit integer.
+    lines = spark.createDataFrame([("1,0.5,a",), ('2,x,"b,c"',), ("3,",), ("99999999999,1,",)], "line string")
+    parsed = parse_csv(lines, ["k", "v", "c"], {"k": "int", "v": "double"}).collect()
+    assert [(r.k, r.v, r.c) for r in parsed] == [(1, 0.5, "a"), (2, None, "b,c"), (None, 1.0, "")]
+    from smogwatch.operators.fields import split_fields
+    from pyspark.sql import functions as F
+
+    types = {r.position: (r.inferred_type, r.non_empty, r.failing)
+             for r in infer_field_types(lines.select(split_fields("line").alias("fields")), 3).collect()}
+    assert types == {1: ("double", 3, 0), 2: ("string", 3, 1), 3: ("string", 2, 2)}
