@@ -3,11 +3,11 @@
 Plan shape: copies of a message are collapsed before anything is shuffled
 whole. Picking the current version per monitor-hour is a top-1 window whose
 partial limit runs map-side, so resends and corrections never reach one
-task in bulk, however many copies a message has. The de-duplicated readings
-(at most one per monitor and hour) are then hash-partitioned once by
-``monitor_id``; every per-monitor step after that (rolling windows, runs,
-ranks, per-monitor aggregates) finds its input clustered and adds no
-shuffle. Reports over raw messages first reduce to distinct messages with
+task in bulk, however many copies a message has. Where several per-monitor
+windows follow (rolling buckets, then runs or ranks), the de-duplicated
+readings (at most one per monitor and hour) are hash-partitioned once by
+``monitor_id`` and every later step finds its input clustered; plain
+per-monitor aggregates instead combine map-side and shuffle only partials. Reports over raw messages first reduce to distinct messages with
 partial aggregation. Station-level results aggregate per monitor first and
 shuffle only those partials, so a station hosting a large share of the
 monitors is combined map-side rather than in one task.
@@ -35,13 +35,23 @@ def feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned current reading per monitor-hour, hash-partitioned by monitor for the per-monitor steps."""
-    return hourly_readings(feed_rows(spark, base_dir)).repartition("monitor_id")
+    """Cleaned current reading per monitor-hour (partitioned by monitor and hour after the pick)."""
+    return hourly_readings(feed_rows(spark, base_dir))
+
+
+def readings_by_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current readings hash-partitioned by monitor.
+
+    For plans that chain windows keyed differently but all within a monitor
+    (time buckets, whole-monitor ranks and means): one exchange by monitor
+    satisfies them all, where Spark would otherwise shuffle once per key.
+    """
+    return readings(spark, base_dir).repartition("monitor_id")
 
 
 def rolled_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly readings with ``supplied`` (logger's average), recomputed ``avg_8h`` and ``n_values``."""
-    hourly = readings(spark, base_dir).withColumnRenamed("avg_8h", "supplied")
+    hourly = readings_by_monitor(spark, base_dir).withColumnRenamed("avg_8h", "supplied")
     return rolling_mean(hourly, value="co", ts="ts", keys=("monitor_id",), hours=8)
 
 
