@@ -68,3 +68,39 @@ d AS (SELECT c.monitor_id, c.station_id, c.co - (sh.s - c.co) / (sh.n - 1) AS di
 SELECT monitor_id, station_id, count(*) AS hours, avg(diff) AS mean_diff, stddev_samp(diff) AS sd_diff,
        avg(abs(diff)) AS mean_abs_diff
 FROM d GROUP BY monitor_id, station_id"""
+
+
+def feed_latency_by_station(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and UTC arrival day: distinct messages, and the share arriving over 1 and over 24 hours late.
+
+    Sizes how long streaming jobs should wait for late rows at each site.
+    Messages are de-duplicated first (copies combine map-side), counted per
+    monitor, and only those partials are joined to stations and summed.
+    """
+    feed = read_table(spark, base_dir, "reading_feed")
+    delay = F.unix_seconds("received_ts") - F.unix_seconds("obs_ts")
+    msgs = feed.groupBy("monitor_id", "msg_id").agg(
+        F.first(F.to_date("received_ts")).alias("day"), F.first(delay).alias("delay"))
+    per_monitor = msgs.groupBy("monitor_id", "day").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("delay") > 3600, 1)).alias("over_1h"),
+        F.count(F.when(F.col("delay") > 86400, 1)).alias("over_24h"))
+    mon = bounded_broadcast(read_table(spark, base_dir, "monitors").select("monitor_id", "station_id"))
+    st = bounded_broadcast(read_table(spark, base_dir, "stations").select("station_id", "station_code"))
+    per_station = (per_monitor.join(mon, "monitor_id").groupBy("station_id", "day")
+                   .agg(F.sum("messages").alias("messages"), F.sum("over_1h").alias("over_1h"),
+                        F.sum("over_24h").alias("over_24h")))
+    return per_station.join(st, "station_id").select(
+        "station_id", "station_code", "day", "messages",
+        (F.col("over_1h") / F.col("messages")).alias("share_over_1h"),
+        (F.col("over_24h") / F.col("messages")).alias("share_over_24h"))
+
+
+FEED_LATENCY_BY_STATION_SQL = """
+WITH d AS (SELECT DISTINCT msg_id, monitor_id, received_ts, obs_ts FROM reading_feed),
+m AS (SELECT d.*, CAST(timezone('UTC', received_ts) AS DATE) AS day, epoch(received_ts) - epoch(obs_ts) AS delay FROM d)
+SELECT mo.station_id, s.station_code, m.day, count(*) AS messages,
+       count(*) FILTER (WHERE delay > 3600) / count(*) AS share_over_1h,
+       count(*) FILTER (WHERE delay > 86400) / count(*) AS share_over_24h
+FROM m JOIN monitors mo USING (monitor_id) JOIN stations s ON s.station_id = mo.station_id
+GROUP BY mo.station_id, s.station_code, m.day"""
