@@ -258,8 +258,10 @@ def to_long(rows: DataFrame, files: DataFrame) -> DataFrame:
                  F.col("flag_a").alias("flag"), F.col("comment_a").alias("comment")),
         F.struct(F.col("monitor_b").alias("monitor_id"), F.col("co_b").alias("co"), F.col("avg_b").alias("avg_8h"),
                  F.col("flag_b").alias("flag"), F.col("comment_b").alias("comment")))
-    long = ok.select("line_no", ts.alias("ts"), F.explode(sides).alias("s")).select("line_no", "ts", "s.*")
-    w = Window.partitionBy("monitor_id", "ts").orderBy(F.col("line_no").desc())
+    long = ok.select("file_id", "line_no", ts.alias("ts"), F.explode(sides).alias("s")).select(
+        "file_id", "line_no", "ts", "s.*")
+    # Ties across files (a monitor exported twice) go to the larger file_id, so the pick is deterministic.
+    w = Window.partitionBy("monitor_id", "ts").orderBy(F.col("line_no").desc(), F.col("file_id").desc())
     return (long.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
                 .select("monitor_id", "ts", "co", "avg_8h", "flag", "comment"))
 
