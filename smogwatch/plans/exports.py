@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogwatch.functions import (
-    clean_comment, date_token, hash_draw, is_bad_number, parse_day_first_date, parse_decimal,
+    clean_comment, hash_draw, is_bad_number, parse_day_first_date, parse_decimal,
     parse_flag, parse_int, risk_class, risk_name,
 )
-from smogwatch.functions.cleaning import INTEGER_PATTERN, is_decimal_text
+from smogwatch.functions.cleaning import INTEGER_PATTERN
 from smogwatch.operators.fields import FIELD_PATTERN, infer_field_types, split_fields
 from smogwatch.operators.joins import bounded_broadcast
 from smogwatch.plans import sqltext as S
@@ -107,9 +107,6 @@ def write_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str,
     return {"rows": cleaned, "quarantine": quarantine}
 
 
-def _field(n: int) -> str:
-    return f"regexp_extract_all(',' || line, '{FIELD_PATTERN}', 1)"
-
 
 # Data lines with their split fields, in the reference SQL.
 _DATA_LINES_CTE = f"""

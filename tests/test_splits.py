@@ -1,6 +1,5 @@
 """Hold-out as a whole-row set difference, and the loss-free hash split, on small rows with copies and nulls."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from smogwatch.plans.exports import (
