@@ -16,8 +16,16 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(small)`` if it has at most ``max_rows`` rows, else ``small`` unchanged."""
+def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, stored: bool = False) -> DataFrame:
+    """``broadcast(small)`` if it has at most ``max_rows`` rows, else ``small`` unchanged.
+
+    Pass ``stored=True`` when ``small`` is derived from large data (an
+    aggregate such as per-file means): it is checkpointed first, so the size
+    check and the join both read the stored rows instead of each recomputing
+    the aggregate from the large input.
+    """
+    if stored:
+        small = small.checkpoint()
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
 

@@ -60,7 +60,7 @@ def impute_mean(df: DataFrame, cols: Sequence[str], means: DataFrame | None = No
         row = means.first()
         return df.withColumns({c: F.coalesce(F.col(c), F.lit(row[c]).cast("double")) for c in cols})
     m = means.select(*by, *[F.col(c).alias(f"_mean_{c}") for c in cols])
-    joined = df.join(bounded_broadcast(m), list(by), "left")
+    joined = df.join(bounded_broadcast(m, stored=True), list(by), "left")
     return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_mean_{c}")) for c in cols}) \
                  .drop(*[f"_mean_{c}" for c in cols])
 

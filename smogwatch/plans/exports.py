@@ -296,7 +296,7 @@ def file_means(rows: DataFrame, only: Column | None = None) -> DataFrame:
 
 def impute_file_means(rows: DataFrame, means: DataFrame) -> DataFrame:
     """Fill null measurements with their file's mean; the means (one row per file) join as a checked broadcast."""
-    joined = rows.join(bounded_broadcast(means), "file_id", "left")
+    joined = rows.join(bounded_broadcast(means, stored=True), "file_id", "left")
     return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_mean_{c}")) for c in MEASUREMENTS}) \
                  .drop(*[f"_mean_{c}" for c in MEASUREMENTS])
 
