@@ -117,3 +117,35 @@ ws AS (
 SELECT pm.monitor_id, known, hours, CASE WHEN known THEN b END AS before_install,
        CASE WHEN known THEN r END AS after_removal, coalesce(wrong_station, 0) AS wrong_station
 FROM pm LEFT JOIN ws USING (monitor_id)"""
+
+
+def monitor_service_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each monitor's first and last reported hour against its installation and removal dates.
+
+    Over the combined hourly table (exports and feed): the span a monitor
+    reported, its row count and source(s), its service dates from monitors
+    (null when unregistered), and whether reporting started before the
+    installation day or went on from the removal day. One aggregate per
+    monitor; the service dates join as a checked broadcast.
+    """
+    h = all_hourly_readings(spark, base_dir)
+    per_monitor = h.groupBy("monitor_id").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("hours"),
+        F.min("origin").alias("_o1"), F.max("origin").alias("_o2"))
+    mon = bounded_broadcast(read_table(spark, base_dir, "monitors").select("monitor_id", "installed", "removed"))
+    out = per_monitor.join(mon, "monitor_id", "left")
+    return out.select(
+        "monitor_id",
+        F.when(F.col("_o1") == F.col("_o2"), F.col("_o1")).otherwise(F.lit("both")).alias("origin"),
+        "first_ts", "last_ts", "hours", "installed", "removed",
+        (F.to_date("first_ts") < F.col("installed")).alias("starts_early"),
+        (F.col("removed").isNotNull() & (F.to_date("last_ts") >= F.col("removed"))).alias("ends_late"))
+
+
+MONITOR_SERVICE_WINDOWS_SQL = "WITH" + _ALL_HOURLY_CTE + """,
+pm AS (SELECT monitor_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS hours,
+              min(origin) AS o1, max(origin) AS o2 FROM allh GROUP BY monitor_id)
+SELECT pm.monitor_id, CASE WHEN o1 = o2 THEN o1 ELSE 'both' END AS origin, first_ts, last_ts, hours,
+       m.installed, m.removed, CAST(first_ts AS DATE) < m.installed AS starts_early,
+       (m.removed IS NOT NULL AND CAST(last_ts AS DATE) >= m.removed) AS ends_late
+FROM pm LEFT JOIN monitors m USING (monitor_id)"""
