@@ -104,3 +104,30 @@ SELECT mo.station_id, s.station_code, m.day, count(*) AS messages,
        count(*) FILTER (WHERE delay > 86400) / count(*) AS share_over_24h
 FROM m JOIN monitors mo USING (monitor_id) JOIN stations s ON s.station_id = mo.station_id
 GROUP BY mo.station_id, s.station_code, m.day"""
+
+
+def diurnal_risk_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station network, UTC hour of day and weekday (0 Monday to 6 Sunday): monitor-hours and the share at High or Very High.
+
+    Risk is the class of the recomputed 8-hour mean; hours with no class count
+    in ``hours`` but never as high. Counts are taken per monitor first and
+    only those partials move to the (few) networks.
+    """
+    r = risk_readings(spark, base_dir)
+    per_monitor = r.groupBy("monitor_id", F.hour("ts").alias("hour"), F.weekday("ts").alias("weekday")).agg(
+        F.count(F.lit(1)).alias("hours"), F.count(F.when(F.col("risk") >= 2, 1)).alias("high_hours"))
+    mon = bounded_broadcast(read_table(spark, base_dir, "monitors").select("monitor_id", "station_id"))
+    st = bounded_broadcast(read_table(spark, base_dir, "stations").select("station_id", "network"))
+    per_network = (per_monitor.join(mon, "monitor_id").join(st, "station_id")
+                   .groupBy("network", "hour", "weekday")
+                   .agg(F.sum("hours").alias("hours"), F.sum("high_hours").alias("high_hours")))
+    return per_network.withColumn("high_share", F.col("high_hours") / F.col("hours"))
+
+
+DIURNAL_RISK_PROFILE_SQL = "WITH" + S.ROLLING_CTE + f""",
+r AS (SELECT s.network, CAST(hour(r.ts) AS INTEGER) AS hour, CAST(isodow(r.ts) - 1 AS INTEGER) AS weekday,
+             {S.risk('r.avg_8h')} AS risk
+      FROM rolled r JOIN monitors m USING (monitor_id) JOIN stations s ON s.station_id = m.station_id)
+SELECT network, hour, weekday, count(*) AS hours, count(*) FILTER (WHERE risk >= 2) AS high_hours,
+       count(*) FILTER (WHERE risk >= 2) / count(*) AS high_share
+FROM r GROUP BY network, hour, weekday"""
