@@ -131,3 +131,45 @@ r AS (SELECT s.network, CAST(hour(r.ts) AS INTEGER) AS hour, CAST(isodow(r.ts) -
 SELECT network, hour, weekday, count(*) AS hours, count(*) FILTER (WHERE risk >= 2) AS high_hours,
        count(*) FILTER (WHERE risk >= 2) / count(*) AS high_share
 FROM r GROUP BY network, hour, weekday"""
+
+
+def station_episode_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and UTC day, whether High or Very High hours are shared by several monitors or a single one.
+
+    A site-wide rise shows as several monitors high in the same hour; a faulty
+    sensor as one monitor alone. Columns: monitors reporting that day,
+    monitors with at least one high hour, the largest number high in one
+    hour, and the hours with two or more versus exactly one monitor high.
+    Risk is the class of the recomputed 8-hour mean. Station-hours and
+    monitor-days are aggregated first; the station that hosts many monitors
+    is combined from those partials.
+    """
+    mon = bounded_broadcast(read_table(spark, base_dir, "monitors").select("monitor_id", "station_id"))
+    st = bounded_broadcast(read_table(spark, base_dir, "stations").select("station_id", "station_code"))
+    r = risk_readings(spark, base_dir).select("monitor_id", "ts", (F.col("risk") >= 2).alias("high")).join(mon, "monitor_id")
+    high = F.coalesce(F.col("high"), F.lit(False))
+    per_hour = (r.groupBy("station_id", "ts").agg(F.count(F.when(high, 1)).alias("_high"))
+                .groupBy("station_id", F.to_date("ts").alias("day"))
+                .agg(F.max("_high").alias("peak_high_monitors"),
+                     F.count(F.when(F.col("_high") >= 2, 1)).alias("shared_high_hours"),
+                     F.count(F.when(F.col("_high") == 1, 1)).alias("single_high_hours")))
+    per_monitor_day = r.groupBy("station_id", "monitor_id", F.to_date("ts").alias("day")).agg(F.max(high).alias("_any"))
+    per_day = per_monitor_day.groupBy("station_id", "day").agg(
+        F.count(F.lit(1)).alias("reporting"), F.count(F.when(F.col("_any"), 1)).alias("high_monitors"))
+    return (per_day.join(per_hour, ["station_id", "day"]).join(st, "station_id")
+            .select("station_id", "station_code", "day", "reporting", "high_monitors", "peak_high_monitors",
+                    "shared_high_hours", "single_high_hours"))
+
+
+STATION_EPISODE_OVERLAP_SQL = "WITH" + S.ROLLING_CTE + f""",
+r AS (SELECT m.station_id, rl.monitor_id, rl.ts, CAST(rl.ts AS DATE) AS day,
+             coalesce({S.risk('rl.avg_8h')} >= 2, false) AS high
+      FROM rolled rl JOIN monitors m USING (monitor_id)),
+ph AS (SELECT station_id, ts, day, count(*) FILTER (WHERE high) AS nh FROM r GROUP BY station_id, ts, day),
+pd AS (SELECT station_id, day, max(nh) AS peak_high_monitors, count(*) FILTER (WHERE nh >= 2) AS shared_high_hours,
+              count(*) FILTER (WHERE nh = 1) AS single_high_hours FROM ph GROUP BY station_id, day),
+md AS (SELECT station_id, day, count(DISTINCT monitor_id) AS reporting,
+              count(DISTINCT monitor_id) FILTER (WHERE high) AS high_monitors FROM r GROUP BY station_id, day)
+SELECT md.station_id, s.station_code, md.day, md.reporting, md.high_monitors, pd.peak_high_monitors,
+       pd.shared_high_hours, pd.single_high_hours
+FROM md JOIN pd USING (station_id, day) JOIN stations s ON s.station_id = md.station_id"""
