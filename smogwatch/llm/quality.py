@@ -148,6 +148,12 @@ def judge_quality(docs: DataFrame, columns: list[str], rules: tuple[Rule, ...] =
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that no rule rejects, with all their columns, whatever their names."""
-    rows = docs.select(F.struct("*").alias("document"), "text")
-    return judge_quality(rows, ["document"]).where("kept").select("document.*")
+    """The documents that no rule rejects, with all their columns, whatever their names.
+
+    Spark moves a filter below the columns it reads and would repeat all
+    measures there, each within the next. It leaves the filter above a column
+    that is not deterministic, such as the row number here.
+    """
+    judged = judge_quality(docs.select(F.struct("*").alias("document"), "text"), ["document"])
+    numbered = judged.withColumn("row", F.monotonically_increasing_id())
+    return numbered.where(F.col("kept") & (F.col("row") >= 0)).select("document.*")
