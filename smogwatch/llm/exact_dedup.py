@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 
 FAN_IN = 8
 BLANKS = b" \t\n\x0b\x0c\r"
-RUN_ORDER = ["lane", "digest", "n_bytes", F.desc("n_chars"), F.asc_nulls_last("doc_id"), "row"]
+
+def sort_runs(entries: DataFrame) -> DataFrame:
+    """Of equal digests, the best document first."""
+    return entries.sortWithinPartitions("run", "lane", "digest", "n_bytes", F.desc("n_chars"), F.asc_nulls_last("doc_id"), "row")
 
 
 def digest_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +63,8 @@ def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(first)
         sizes = np.add.reduceat(batch.column("group_size").to_numpy(), starts)
         merged = batch.take(pa.array(starts))
-        merged = merged.set_column(merged.schema.get_field_index("group_size"), "group_size", pa.array(sizes, pa.int64()))
+        columns = dict(zip(batch.schema.names, merged.columns)) | {"group_size": pa.array(sizes, pa.int64())}
+        merged = pa.RecordBatch.from_arrays(list(columns.values()), schema=batch.schema)
         held = merged.slice(len(starts) - 1)
         yield merged.slice(0, len(starts) - 1)
     if held is not None:
@@ -70,11 +74,11 @@ def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def merge_runs(entries: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     """One entry per distinct text: the best document, and how many share the text."""
     runs = (entries.agg(F.max("run")).first()[0] or 0) + 1
-    merged = entries.sortWithinPartitions("run", *RUN_ORDER).mapInArrow(merge_sorted, entries.schema)
+    merged = sort_runs(entries).mapInArrow(merge_sorted, entries.schema)
     while runs > 1:
         runs = -(-runs // fan_in)
         merged = merged.withColumn("run", F.floor(F.col("run") / fan_in).cast("int")).repartition("lane", "run")
-        merged = merged.sortWithinPartitions("run", *RUN_ORDER).mapInArrow(merge_sorted, entries.schema)
+        merged = sort_runs(merged).mapInArrow(merge_sorted, entries.schema)
     return merged
 
 

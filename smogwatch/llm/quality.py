@@ -16,58 +16,35 @@ from __future__ import annotations
 import time
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
-WRITTEN = r"[^\x20\x09-\x0D]"
-WINDOW = 3
-
-
-def split_words(text: Column) -> Column:
-    return F.array_remove(F.split(text, WHITE_SPACE), "")
-
-
-def _rest(name: str, start: int) -> Column:
-    return F.slice(name, F.lit(start), F.size(name))
-
-
-def _covered(at: str) -> Column:
-    """Words covered by windows that start at the sorted positions ``at``."""
-    start = F.struct(F.lit(0).alias("words"), F.lit(-WINDOW).alias("last"))
-    return F.aggregate(
-        at, start,
-        lambda seen, x: F.struct((seen["words"] + F.least(F.lit(WINDOW), x - seen["last"])).alias("words"),
-                                 x.alias("last")),
-        lambda seen: seen["words"].cast("long"))
-
-
 # How each measure is taken: columns added one after another, the last of them the measure. "_text" and "_words" are
 # given, both null once a rule has rejected the document. Steps that need a value twice stand apart, as each is then
 # computed once and in generated code.
-MEASURES: dict[str, dict[str, Column]] = {
-    "n_words": {"n_words": F.size("_words").cast("long")},
-    "word_chars": {"word_chars": F.length(F.array_join("_words", "")).cast("long")},
-    "n_symbols": {"n_symbols": F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long")},
-    "n_capitals": {"n_capitals": F.regexp_count("_text", F.lit(r"\p{Lu}")).cast("long")},
-    "n_lines": {"n_lines": F.regexp_count("_text", F.lit("\n")).cast("long") + 1},
+MEASURES = {
+    "n_words": {"n_words": "cast(size(_words) AS bigint)"},
+    "word_chars": {"word_chars": "cast(length(array_join(_words, '')) AS bigint)"},
+    "n_symbols": {"n_symbols": "cast(regexp_count(_text, r'[#*$%&|<>]') AS bigint)"},
+    "n_capitals": {"n_capitals": r"cast(regexp_count(_text, r'\p{Lu}') AS bigint)"},
+    "n_lines": {"n_lines": r"cast(regexp_count(_text, r'\n') AS bigint) + 1"},
     "n_dup_lines": {
-        "_lines": F.filter(F.split("_text", "\n"), lambda line: line.rlike(WRITTEN)),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+        "_lines": r"filter(split(_text, r'\n'), line -> line RLIKE r'[^\x20\x09-\x0D]')",
+        "n_dup_lines": "cast(size(_lines) - size(array_distinct(_lines)) AS bigint)",
     },
-    # Windows are compared by 64-bit hashes, sorted so that equal ones are neighbours.
+    # Windows of three words are compared by 64-bit hashes, sorted so that equal ones are neighbours.
     "n_repeat_words": {
-        "_second": _rest("_words", 2),
-        "_third": _rest("_words", 3),
-        "_hash": F.transform(F.arrays_zip("_words", "_second", "_third"), lambda window: F.xxhash64(window)),
-        "_at": F.sequence(F.lit(0), F.size("_words")),
-        "_sorted": F.sort_array(F.arrays_zip("_hash", "_at")),
-        "_next": _rest("_sorted", 2),
-        "_equal": F.filter(F.arrays_zip("_sorted", "_next"),
-                           lambda pair: pair["_sorted"]["_hash"] == pair["_next"]["_hash"]),
-        "_starts": F.sort_array(F.array_distinct(F.flatten(F.transform(
-            "_equal", lambda pair: F.array(pair["_sorted"]["_at"], pair["_next"]["_at"]))))),
-        "n_repeat_words": _covered("_starts"),
+        "_second": "slice(_words, 2, size(_words))",
+        "_third": "slice(_words, 3, size(_words))",
+        "_hash": "transform(arrays_zip(_words, _second, _third), three -> xxhash64(three))",
+        "_at": "sequence(0, size(_words))",
+        "_sorted": "sort_array(arrays_zip(_hash, _at))",
+        "_next": "slice(_sorted, 2, size(_sorted))",
+        "_equal": "filter(arrays_zip(_sorted, _next), pair -> pair._sorted._hash = pair._next._hash)",
+        "_starts": "sort_array(array_distinct(flatten(transform(_equal, pair -> array(pair._sorted._at, pair._next._at)))))",
+        "n_repeat_words": """aggregate(_starts, named_struct('words', 0, 'last', -3),
+            (seen, x) -> named_struct('words', seen.words + least(3, x - seen.last), 'last', x),
+            seen -> cast(seen.words AS bigint))""",
     },
 }
 
@@ -75,22 +52,18 @@ MEASURES: dict[str, dict[str, Column]] = {
 class Rule(NamedTuple):
     name: str
     measures: tuple[str, ...]
-    rejects: Column
+    rejects: str
 
 
-# What every kept document must pass.
-BASE_RULES = (
-    Rule("few_words", ("n_words",), F.col("n_words") < 50),
-    Rule("repeated_words", ("n_words", "n_repeat_words"), F.col("n_repeat_words") * 100 > F.col("n_words") * 50),
-)
-# Thresholds follow published web-text filters; running prose stays far inside them.
+# The first two are what every kept document must pass. The other thresholds follow published web-text filters;
+# running prose stays far inside them.
 RULES = (
-    *BASE_RULES,
-    Rule("symbols", ("n_words", "n_symbols"), F.col("n_symbols") * 10 > F.col("n_words")),
-    Rule("repeated_lines", ("n_lines", "n_dup_lines"), F.col("n_dup_lines") * 2 > F.col("n_lines")),
-    Rule("word_length", ("n_words", "word_chars"),
-         (F.col("word_chars") < F.col("n_words") * 2) | (F.col("word_chars") > F.col("n_words") * 15)),
-    Rule("capitals", ("word_chars", "n_capitals"), F.col("n_capitals") * 10 > F.col("word_chars") * 3),
+    Rule("few_words", ("n_words",), "n_words < 50"),
+    Rule("repeated_words", ("n_words", "n_repeat_words"), "n_repeat_words * 100 > n_words * 50"),
+    Rule("symbols", ("n_words", "n_symbols"), "n_symbols * 10 > n_words"),
+    Rule("repeated_lines", ("n_lines", "n_dup_lines"), "n_dup_lines * 2 > n_lines"),
+    Rule("word_length", ("n_words", "word_chars"), "word_chars < n_words * 2 OR word_chars > n_words * 15"),
+    Rule("capitals", ("word_chars", "n_capitals"), "n_capitals * 10 > word_chars * 3"),
 )
 
 
@@ -99,7 +72,7 @@ def _measured(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
     for name in names:
         if name not in rows.columns:
             for column, value in MEASURES[name].items():
-                rows = rows.withColumn(column, value)
+                rows = rows.withColumn(column, F.expr(value))
             rows = rows.drop(*[column for column in MEASURES[name] if column != name])
     return rows
 
@@ -109,14 +82,14 @@ def _cascade(rows: DataFrame, rules: list[Rule]) -> DataFrame:
     rows = rows.withColumn("kept", F.lit(True))
     for rule in rules:
         rows = _measured(rows, rule.measures)
-        rows = rows.withColumn("kept", F.col("kept") & ~F.coalesce(rule.rejects, F.lit(False)))
+        rows = rows.withColumn("kept", F.col("kept") & ~F.coalesce(F.expr(rule.rejects), F.lit(False)))
         rows = rows.withColumns({name: F.when(F.col("kept"), F.col(name)) for name in ("_text", "_words")})
     return rows
 
 
 def _with_words(docs: DataFrame, columns: list[str]) -> DataFrame:
     rows = docs.select(*columns, F.coalesce(F.col("text"), F.lit("")).alias("_text"))
-    return rows.withColumn("_words", split_words(F.col("_text")))
+    return rows.withColumn("_words", F.array_remove(F.split("_text", r"[\x20\x09-\x0D]+"), ""))
 
 
 def order_by_yield(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 300) -> list[Rule]:
