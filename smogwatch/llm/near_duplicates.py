@@ -11,12 +11,16 @@ first, few other sets share one.
 2. Every set writes its prefix. Shingles that different sets share name a hub,
    the least of these sets, and all sets with a shingle of that hub form a
    group. Every linked pair meets in a group.
-3. Within a group, sets get longer prefixes where the estimated number of
+3. Most groups come from a passage that texts share, not from similar texts.
+   Every set has a histogram: how many of its shingles fall into each class of
+   hashes. The histograms of linked sets hardly differ, so only sets with such
+   a partner go on, and only their texts are read again.
+4. Within a group, sets get longer prefixes where the estimated number of
    candidates is high, and a pair must then share as many more shingles before
    its similarity is computed exactly. Only links that join parts of the group
    leave the task, never all pairs. Groups too large for one task are cut into
    blocks, and every two blocks meet in one task.
-4. Links make up components.
+5. Links make up components.
 
 Documents with equal sets are one node throughout, so copies cost nothing.
 """
@@ -47,6 +51,12 @@ def least_overlap(n: int) -> int:
     return -(-4 * n // 5)
 
 
+def count_classes(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each class; a power of two of classes, one for two to four shingles."""
+    width = 1 << max(2, (len(shingles) // 2).bit_length() - 1)
+    return np.minimum(np.bincount(shingles & np.uint64(width - 1), minlength=width), 255).astype(np.uint8).tobytes()
+
+
 def count_repeated(docs: DataFrame, least: int = 16, most: int = MOST_COMMON) -> tuple[np.ndarray, np.ndarray]:
     """The ``most`` most common shingles, sorted, and their document counts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,17 +85,18 @@ def count_repeated(docs: DataFrame, least: int = 16, most: int = MOST_COMMON) ->
 
 
 def write_prefixes(docs: DataFrame, shingles: np.ndarray, documents: np.ndarray) -> DataFrame:
-    """doc_id, text_key, ``set_id``, ``n_shingles`` and ``prefix``, the shingles that any similar set shares one of."""
+    """doc_id, text_key, ``set_id``, ``n_shingles``, ``classes`` and ``prefix``, the shingles that any similar set shares one of."""
     common = docs.sparkSession.sparkContext.broadcast((shingles, documents))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = common.value
         hasher = WordHasher()
         for batch in batches:
-            ids, sizes, prefixes = [], [], []
+            ids, sizes, classes, prefixes = [], [], [], []
             for found in shingle_sets(batch.column("text"), hasher):
                 ids.append(xxhash.xxh64_intdigest(found.tobytes()))
                 sizes.append(len(found))
+                classes.append(count_classes(found))
                 if len(known) and len(found):
                     at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                     often = np.where(known[at] == found, counts[at], 0)
@@ -95,13 +106,13 @@ def write_prefixes(docs: DataFrame, shingles: np.ndarray, documents: np.ndarray)
             offsets = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"),
-                 pa.array(np.array(ids, dtype=np.uint64).view(np.int64)), pa.array(sizes, pa.int64()),
+                 pa.array(np.array(ids, dtype=np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(prefixes or [np.zeros(0, np.int64)])))],
-                names=["doc_id", "text_key", "set_id", "n_shingles", "prefix"])
+                names=["doc_id", "text_key", "set_id", "n_shingles", "classes", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        write, f"doc_id {kind}, text_key long, set_id long, n_shingles long, prefix array<long>")
+        write, f"doc_id {kind}, text_key long, set_id long, n_shingles long, classes binary, prefix array<long>")
 
 
 def read_sets(docs: DataFrame) -> DataFrame:
@@ -116,6 +127,49 @@ def read_sets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(read, "set_id long, shingles binary")
 
 
+def has_partner(sizes: np.ndarray, classes: list[np.ndarray]) -> np.ndarray:
+    """Which sets have another one that may be linked, by size and classes; sizes ascend.
+
+    Linked sets differ in at most a ninth of their sizes' sum, and so do their counts.
+    """
+    widths, found = np.array([len(c) for c in classes]), np.zeros(len(sizes), dtype=bool)
+    for width in np.unique(widths):
+        own, wider = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
+        counts = [np.stack([classes[i] for i in own]).astype(np.int16)]
+        if len(wider):
+            counts.append(np.stack([classes[i] for i in wider]).reshape(len(wider), 2, width).sum(axis=1, dtype=np.int16))
+        at, counts = np.concatenate((own, wider)), np.concatenate(counts)
+        ends = np.searchsorted(sizes[at], sizes[own] * 5 // 4, "right")
+        for k, end in enumerate(ends):
+            apart = np.abs(counts[k + 1:end] - counts[k]).sum(axis=1, dtype=np.int64)
+            near = at[k + 1:end][9 * apart <= sizes[at[k + 1:end]] + sizes[at[k]]]
+            found[near] = True
+            found[at[k]] |= len(near) > 0
+    return found
+
+
+def keep_partnered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by group (hub, i, j) and size -> those of sets that may have a link in the group."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if held is None else [held, batch])
+        keys = np.stack([table.column(c).to_numpy() for c in ("hub", "i", "j")])
+        starts = np.flatnonzero(np.concatenate(([True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)))) if len(table) else [0]
+        yield from _partnered(table.slice(0, starts[-1]), starts)
+        held = table.slice(starts[-1]).combine_chunks().to_batches()
+        held = held[0] if held else None
+    if held is not None:
+        yield from _partnered(pa.Table.from_batches([held]), [0, held.num_rows])
+
+
+def _partnered(groups: pa.Table, starts: list[int]) -> Iterator[pa.RecordBatch]:
+    sizes, kept = groups.column("n_shingles").to_numpy(), np.zeros(len(groups), dtype=bool)
+    classes = [np.frombuffer(c, dtype=np.uint8) for c in groups.column("classes").to_pylist()]
+    for first, last in zip(starts[:-1], starts[1:]):
+        kept[first:last] = has_partner(sizes[first:last], classes[first:last])
+    yield from groups.select(["hub", "i", "j", "set_id"]).filter(pa.array(kept)).to_batches()
+
+
 def _products(owners: np.ndarray, columns: np.ndarray, n: int) -> np.ndarray:
     """How many columns every two rows share, from the (row, column) pairs of a 0/1 matrix sorted by column."""
     shared = np.zeros((n, n), dtype=np.float32)
@@ -212,6 +266,7 @@ LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 def link_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """Links (a, b) between different sets, enough to join every component."""
+    classes = rows.groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("classes").alias("classes"))
     postings = rows.select("set_id", "n_shingles", F.explode("prefix").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
     shared = bounded_broadcast(shared.where("hub != last").select("shingle", "hub"), stored=True)
@@ -222,12 +277,15 @@ def link_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
     blocks = members.join(bounded_broadcast(groups), "hub").withColumn("_block", block).withColumn(
         "_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "hub", F.least("_block", "_other").alias("i"), F.greatest("_block", "_other").alias("j"), "set_id")
-    involved = bounded_broadcast(members.select("set_id").distinct())
+    by_group = ["hub", "i", "j"]
+    blocks = (blocks.join(classes, "set_id").repartition(*by_group).sortWithinPartitions(*by_group, "n_shingles")
+              .mapInArrow(keep_partnered, "hub long, i int, j int, set_id long").checkpoint())
+    involved = bounded_broadcast(blocks.select("set_id").distinct(), stored=True)
     sample = rows.join(involved, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("_one"))
     sample = bounded_broadcast(sample.select(F.col("_one.doc_id").alias("_id"), F.col("_one.text_key").alias("_key")), stored=True)
     texts = docs.select("doc_id", "text").join(
         sample, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_semi")
-    return (blocks.join(read_sets(texts), "set_id").repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
+    return (blocks.join(read_sets(texts), "set_id").repartition(*by_group).sortWithinPartitions(*by_group)
             .mapInArrow(verify_groups, "a long, b long"))
 
 

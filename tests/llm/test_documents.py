@@ -143,6 +143,20 @@ def test_adaptive_prefixes_find_all_links():
     assert parent == [int(np.flatnonzero(row)[0]) for row in reached]
 
 
+def test_partners_are_never_missed():
+    draw = np.random.default_rng(9)
+    sets = [np.zeros(0, np.uint64)]
+    for size in (1, 4, 5, 9, 30, 63, 64, 127, 130, 700, 5000):
+        base = draw.integers(0, 1 << 60, size).astype(np.uint64)
+        sets += [np.unique(base[:size - cut]) for cut in range(0, size // 5 + 1, max(1, size // 20))]
+    sets = sorted(sets[1:], key=len)
+    found = near_duplicates.has_partner(np.array(list(map(len, sets))),
+                                        [np.frombuffer(near_duplicates.count_classes(s), np.uint8) for s in sets])
+    linked = [any(a is not b and 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)) for b in sets) for a in sets]
+    assert all(found[np.array(linked)])
+    assert not found[np.array(list(map(len, sets))) == 1].any()
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, prose(i, 10 + i % 50), ["a", "b", None, "c"][min(3, i * 6 // 900)]) for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
