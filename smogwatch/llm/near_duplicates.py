@@ -39,7 +39,7 @@ from smogwatch.llm.components import connected_components
 from smogwatch.llm.shingles import WordHasher, shingle_sets
 from smogwatch.operators.joins import bounded_broadcast
 
-COUNTED_SHINGLES = 1 << 21  # in a window of documents
+COUNTED_SHINGLES = 1 << 20  # in a window of documents
 MOST_COMMON = 200_000  # shingles whose counts order the prefixes
 BLOCK_SHINGLES = 2_000_000  # in a group that one task verifies
 BLOCK_SETS = 2_000

@@ -6,9 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WORDS = 5
-SEGMENT = 1 << 21  # bytes hashed at a time
+SEGMENT = 1 << 20  # bytes hashed at a time
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -68,6 +69,13 @@ class WordHasher:
 
 def shingle_sets(texts: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of each text; a text of fewer than five words is one shingle, one without words none."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // SEGMENT
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        yield from _sets_side_by_side(texts.slice(first, last - first), hasher)
+
+
+def _sets_side_by_side(texts: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
     values = [value or b"" for value in texts.cast(pa.binary()).to_pylist()]
     lengths = np.fromiter(map(len, values), np.int64, len(values))
     ends = np.cumsum(lengths + 1)
