@@ -27,31 +27,29 @@ FEED_COLUMNS = ["msg_id", "station_code", "monitor_id", "obs_ts", "received_ts",
 
 
 def read_partitions(spark: SparkSession, path: str, days: list, column: str = "day") -> DataFrame | None:
-    """Rows of a day-partitioned table for the given days (partition pruning), or None if the table is absent."""
+    """Rows of a day-partitioned table for the given days (partition pruning), or None if it has no files yet."""
     try:
         table = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     return table.where(F.col(column).isin(days))
 
 
-def clustered_for_write(df: DataFrame, column: str = "day", spread: int = 1, within: str = "monitor_id") -> DataFrame:
-    """Hash-partition rows by ``column`` (and a salt of ``within`` into ``spread`` parts) before a partitioned write.
+def clustered_for_write(df: DataFrame, column: str = "day") -> DataFrame:
+    """Bring the rows of a partition value together before a partitioned write.
 
-    With ``spread`` 1 each partition value is written by one task, so a table
-    gets one file per day instead of one per task and day. A batch touching
-    few days passes a larger ``spread`` so its days still use every task.
-    A day of the current-readings table holds at most one row per monitor
-    and hour, which bounds the largest write task.
+    A small day is written by one task as one file. Adaptive execution splits
+    a day larger than its advisory partition size among several tasks, so
+    write tasks do not grow with the number of monitors.
     """
-    if spread <= 1 or within not in df.columns:
-        return df.repartition(column)
-    return df.repartition(column, F.pmod(F.xxhash64(within), F.lit(spread)))
+    return df.hint("rebalance", column)
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str = "day", spread: int = 1) -> None:
+def overwrite_partitions(df: DataFrame, path: str, column: str = "day") -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay as they are."""
-    (clustered_for_write(df, column, spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered_for_write(df, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(column).parquet(path))
 
 
@@ -61,25 +59,26 @@ def touched_days(feed_rows: DataFrame) -> list:
     return sorted(r.day for r in feed_rows.select(day).distinct().collect())
 
 
-def candidate_rows(feed_rows: DataFrame, monitors: DataFrame) -> tuple[DataFrame, DataFrame]:
+def candidate_rows(feed_rows: DataFrame, monitors: DataFrame, keep_unknown: bool) -> tuple[DataFrame, DataFrame]:
     """Cleaned latest version per monitor-hour of a batch, and the batch rows whose monitor is unknown."""
     mon = bounded_broadcast(monitors.select("monitor_id", "station_id"))
     rows = feed_rows.select(*FEED_COLUMNS).join(mon, "monitor_id", "left")
     unknown = rows.where(F.col("station_id").isNull()).drop("station_id")
-    known = rows.where(F.col("station_id").isNotNull())
+    known = rows if keep_unknown else rows.where(F.col("station_id").isNotNull())
     latest = latest_per_key(with_hour(known), ["monitor_id", "ts"])
     cleaned = clean_feed_values(latest).select(*TABLE_COLUMNS).withColumn("day", F.to_date("ts"))
     return cleaned, unknown
 
 
 def merge_feed(spark: SparkSession, feed_rows: DataFrame, monitors: DataFrame, table_path: str,
-               quarantine_path: str | None = None, batch_id: int | None = None) -> list:
+               quarantine_path: str | None = None, batch_id: int | None = None, keep_unknown: bool = False) -> list:
     """Merge feed rows into the stored current-readings table; return the days touched.
 
     Rows of unregistered monitors go to ``quarantine_path`` (one folder per
-    batch, overwritten on replay) instead of the table.
+    batch, overwritten on replay) instead of the table, or with
+    ``keep_unknown`` into the table, without a station.
     """
-    cand, unknown = candidate_rows(feed_rows, monitors)
+    cand, unknown = candidate_rows(feed_rows, monitors, keep_unknown)
     if quarantine_path is not None:
         where = f"{quarantine_path.rstrip('/')}/batch={batch_id if batch_id is not None else 0}"
         unknown.write.mode("overwrite").parquet(where)
@@ -87,15 +86,13 @@ def merge_feed(spark: SparkSession, feed_rows: DataFrame, monitors: DataFrame, t
     days = touched_days(feed_rows)
     if not days:
         return []
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = max(1, -(-partitions // len(days)))
     stored = read_partitions(spark, table_path, days)
     if stored is None:
-        overwrite_partitions(cand, table_path, spread=spread)
+        overwrite_partitions(cand, table_path)
     else:
         both = cand.unionByName(stored.select(*TABLE_COLUMNS, "day"))
         # Checkpointed so the overwrite never reads the files it replaces.
-        overwrite_partitions(latest_per_key(both, ["monitor_id", "ts"]).checkpoint(), table_path, spread=spread)
+        overwrite_partitions(latest_per_key(both, ["monitor_id", "ts"]).checkpoint(), table_path)
     return days
 
 
