@@ -17,6 +17,7 @@ import random
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -123,6 +124,11 @@ TRAIN_LAYOUTS = 500  # training pages made from them
 PASSES = 3
 
 
+@lru_cache(maxsize=200_000)
+def bucket_of(name: str) -> int:
+    return zlib.crc32(name.encode("utf-8", "replace")) % BUCKETS
+
+
 def features(blocks: list[Block]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashed features of a page: (block of each, bucket of each, weight of each) and numbers per block."""
     owner, bucket, weight, numbers = [], [], [], []
@@ -130,10 +136,11 @@ def features(blocks: list[Block]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
         near = {f"tag {name}" for name in block.path}
         words = {f"word {word}" for word in block.text.lower().split()}
         for group in (near, words):
+            share = 1 / max(1, len(group)) ** 0.5
             for name in group:
                 owner.append(i)
-                bucket.append(zlib.crc32(name.encode("utf-8", "replace")) % BUCKETS)
-                weight.append(1 / len(group) ** 0.5)
+                bucket.append(bucket_of(name))
+                weight.append(share)
         numbers.append((np.log1p(len(block.text)) / 5, block.linked, block.text[-1:] in ".!?\"", i == 0))
     return np.array(owner, int), np.array(bucket, int), np.array(weight, np.float32), np.array(numbers, np.float32).reshape(-1, 4)
 
