@@ -12,6 +12,8 @@ among the pieces of the same length.
 from __future__ import annotations
 
 import os
+import struct
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,26 +25,43 @@ from smogwatch.llm.numbering import number_within
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
+
+
+PUNCTUATION = ".,;:!?*#$%&)"
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+# Byte-level vocabularies write every byte as a visible character: itself, or the next one from 256 on.
+BYTE_CHARACTERS = "".join(chr(b if b in _SHOWN else 256 + sum(x not in _SHOWN for x in range(b))) for b in range(256))
 
 
 class WordIds(dict):
     """Token ids of white-space separated words, as little-endian 32-bit values.
 
-    The tokenizer splits at white space and between letters and punctuation
-    before it merges anything, so ids of a text are those of its words in a
-    row, and most words need the tokenizer only once.
+    For tokenizers that lower-case and split at white space and between
+    letters and punctuation before they merge anything: ids of a text are then
+    those of its words in a row, and most words need the tokenizer only once.
+    Words of letters alone go straight to the merges; the tokenizer's own
+    splitting costs several times as much.
     """
 
     def __init__(self, tokenizer) -> None:
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in (b".", b",") and word[-2:-1].isalnum():
-            ids = self[word[:-1]] + self[word[-1:]]
+        text = word.decode()
+        stem = text.rstrip(PUNCTUATION)
+        if stem != text and stem.lower().isalpha():
+            end = len(stem) - len(text)
+            ids = self[word[:end]] + self[word[end:]]
         else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
+            lower = unicodedata.normalize("NFC", text).lower()
+            # Python lower-cases a sigma by its place in the word, tokenizers don't.
+            if lower.isalpha() and "\u03c2" not in lower:
+                found = [token.id for token in self.merge(lower.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+            else:
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
         self[word] = ids
         return ids
 

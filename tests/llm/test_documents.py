@@ -240,6 +240,19 @@ def test_packing_round_trip(spark):
     assert len(sequences) <= math.ceil(pieces["length"].sum() / 256) * 1.1 + 1
 
 
+def test_word_ids_are_those_of_the_whole_text():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids_of = packing.WordIds(tokenizer)
+    letters = "aZé\u0301ßΣς\u0130\u01c5\u0915\u093f漢\U0001d504 ..,'s't!#3½\x1c\x85\u2003\u200b\0<|>"
+    draw = np.random.default_rng(4)
+    texts = ["ΑΣ. ΣΑΣ don't x's. a<|endoftext|>. <|endoftext|>"] + ["".join(draw.choice(list(letters), 14)) for _ in range(3000)]
+    for text in texts:
+        ids = np.frombuffer(b"".join(ids_of[word] for word in text.encode().split()), dtype="<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_histogram_packs_every_length():
     counts = {2048: 3, 1500: 10, 700: 7, 548: 12, 100: 40, 1: 5}
     patterns = packing.pack_histogram(counts)
