@@ -13,10 +13,11 @@ many page designs (the tables below), which gives the labels.
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -122,27 +123,33 @@ HIDDEN_UNITS = 12
 TRAIN_PAGES = 150  # pages sampled for training
 TRAIN_LAYOUTS = 500  # training pages made from them
 PASSES = 3
+BLOCKS_TOGETHER = 5000  # blocks of several pages labelled at a time
 
 
 @lru_cache(maxsize=200_000)
-def bucket_of(name: str) -> int:
-    return zlib.crc32(name.encode("utf-8", "replace")) % BUCKETS
+def bucket_of(word: str) -> int:
+    return zlib.crc32(b"word " + word.encode("utf-8", "replace")) % BUCKETS
+
+
+@lru_cache(maxsize=20_000)
+def buckets_of_path(path: tuple[str, ...]) -> list[int]:
+    return [zlib.crc32(b"tag " + name.encode("utf-8", "replace")) % BUCKETS for name in dict.fromkeys(path)]
 
 
 def features(blocks: list[Block]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashed features of a page: (block of each, bucket of each, weight of each) and numbers per block."""
-    owner, bucket, weight, numbers = [], [], [], []
+    bucket, sizes, numbers = [], [], []
     for i, block in enumerate(blocks):
-        near = {f"tag {name}" for name in block.path}
-        words = {f"word {word}" for word in block.text.lower().split()}
-        for group in (near, words):
-            share = 1 / max(1, len(group)) ** 0.5
-            for name in group:
-                owner.append(i)
-                bucket.append(bucket_of(name))
-                weight.append(share)
-        numbers.append((np.log1p(len(block.text)) / 5, block.linked, block.text[-1:] in ".!?\"", i == 0))
-    return np.array(owner, int), np.array(bucket, int), np.array(weight, np.float32), np.array(numbers, np.float32).reshape(-1, 4)
+        tags = buckets_of_path(block.path)
+        words = dict.fromkeys(block.text.lower().split())
+        bucket += tags
+        bucket += map(bucket_of, words)
+        sizes += (len(tags), len(words))
+        numbers.append((math.log1p(len(block.text)) / 5, block.linked, block.text[-1:] in ".!?\"", i == 0))
+    count = np.array(sizes, int)
+    owner = np.repeat(np.arange(len(count)) // 2, count)
+    weight = np.repeat(np.maximum(count, 1) ** -0.5, count).astype(np.float32)
+    return owner, np.array(bucket, int), weight, np.array(numbers, np.float32).reshape(-1, 4)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -165,8 +172,8 @@ class Labeller:
 
     def _inputs(self, page) -> np.ndarray:
         owner, bucket, weight, numbers = page
-        hashed = np.zeros((len(numbers), WIDTH), dtype=np.float32)
-        np.add.at(hashed, owner, self.weights["hash"][bucket] * weight[:, None])
+        # Every block has a word, so each owner's features lie in a row.
+        hashed = np.add.reduceat(self.weights["hash"][bucket] * weight[:, None], np.searchsorted(owner, np.arange(len(numbers))))
         return np.concatenate((hashed, numbers), axis=1)
 
     def _read(self, side: str, x: np.ndarray) -> tuple[np.ndarray, list]:
@@ -198,12 +205,35 @@ class Labeller:
         grads[side + " bias"] = dz.sum(axis=0)
         return dz @ w[:n].T
 
-    def probabilities(self, page) -> np.ndarray:
-        if not len(page[3]):
-            return np.zeros(0, np.float32)
-        x = self._inputs(page)
-        read = np.concatenate((self._read("forth", x)[0], self._read("back", x[::-1])[0][::-1], x), axis=1)
-        return sigmoid(read @ self.weights["out"] + self.weights["bias"])[:, 0]
+    def _read_together(self, side: str, x: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """What ``_read`` gives for many pages, one step of all of them at a time; the longest page comes first."""
+        u, w = HIDDEN_UNITS, self.weights[side]
+        given, onward = x @ w[:x.shape[1]] + self.weights[side + " bias"], w[x.shape[1]:]
+        h, c, out = np.zeros((len(sizes), u), np.float32), np.zeros((len(sizes), u), np.float32), np.zeros((len(x), u), np.float32)
+        for t in range(sizes[0]):
+            n = np.searchsorted(-sizes, -t)  # pages with a block left
+            at = first[:n] + (t if side == "forth" else sizes[:n] - 1 - t)
+            z = given[at] + h[:n] @ onward
+            gates, new = sigmoid(z[:, :3 * u]), np.tanh(z[:, 3 * u:])
+            c = gates[:, u:2 * u] * c[:n] + gates[:, :u] * new
+            h = gates[:, 2 * u:] * np.tanh(c)
+            out[at] = h
+        return out
+
+    def probabilities(self, pages: list) -> list[np.ndarray]:
+        """For every page, the probability of each of its blocks."""
+        sizes = np.array([len(page[3]) for page in pages], int)
+        order = np.argsort(-sizes, kind="stable")
+        order = order[sizes[order] > 0]
+        found = [np.zeros(0, np.float32)] * len(pages)
+        if len(order):
+            x = np.concatenate([self._inputs(pages[k]) for k in order])
+            ends = np.cumsum(sizes[order])
+            read = np.concatenate([self._read_together(side, x, ends - sizes[order], sizes[order]) for side in ("forth", "back")] + [x], axis=1)
+            chances = sigmoid(read @ self.weights["out"] + self.weights["bias"])[:, 0]
+            for k, page in zip(order, np.split(chances, ends[:-1])):
+                found[k] = page
+        return found
 
     def gradients(self, page, labels: np.ndarray) -> dict[str, np.ndarray]:
         x = self._inputs(page)
@@ -282,9 +312,20 @@ def train_labeller(texts: list[str], layouts: int = TRAIN_LAYOUTS, seed: int = 1
     return labeller
 
 
-def main_text(blocks: list[Block], labeller: Labeller) -> str:
-    chosen = labeller.probabilities(features(blocks)) > 0.5
-    return "\n\n".join(block.text for block, keep in zip(blocks, chosen) if keep)
+def main_texts(pages: Iterable[str | None], labeller: Labeller) -> Iterator[str]:
+    """The article text of every page; pages are labelled together until they hold ``BLOCKS_TOGETHER`` blocks."""
+    def label() -> Iterator[str]:
+        for blocks, chances in zip(waiting, labeller.probabilities([features(blocks) for blocks in waiting])):
+            yield "\n\n".join(block.text for block, chance in zip(blocks, chances) if chance > 0.5)
+
+    waiting, held = [], 0
+    for html in pages:
+        waiting.append(read_blocks(html))
+        held += len(waiting[-1])
+        if held > BLOCKS_TOGETHER:
+            yield from label()
+            waiting, held = [], 0
+    yield from label()
 
 
 def extract_main_text(pages: DataFrame, train_pages: int = TRAIN_PAGES) -> DataFrame:
@@ -301,7 +342,7 @@ def extract_main_text(pages: DataFrame, train_pages: int = TRAIN_PAGES) -> DataF
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = Labeller(weights.value)
         for batch in batches:
-            texts = [main_text(read_blocks(html.as_py()), labeller) for html in batch.column("html")]
+            texts = list(main_texts((html.as_py() for html in batch.column("html")), labeller))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 names=["page_id", "url", "text", "n_chars"])

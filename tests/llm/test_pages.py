@@ -56,7 +56,7 @@ def test_gradients_match_differences():
     labeller.weights = {name: w.astype(np.float64) for name, w in labeller.weights.items()}
 
     def loss() -> float:
-        p = labeller.probabilities(page)
+        p = labeller.probabilities([page])[0]
         return float(-(labels * np.log(p) + (1 - labels) * np.log(1 - p)).sum() / len(labels) ** 0.5)
     grads = labeller.gradients(page, labels)
     for name, w in labeller.weights.items():
@@ -76,7 +76,7 @@ def test_labeller_on_held_out_layouts():
     right = total = 0
     for _ in range(150):
         blocks, labels = page_text.lay_out_page([prose(1000 + total % 50, 150)], draw)
-        right += ((labeller.probabilities(page_text.features(blocks)) > 0.5) == (labels > 0.5)).sum()
+        right += ((labeller.probabilities([page_text.features(blocks)])[0] > 0.5) == (labels > 0.5)).sum()
         total += len(labels)
     assert right / total > 0.95
 
