@@ -24,15 +24,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_WORDS = 200_000
 COUNTED_WORDS = 200_000  # distinct words a task counts before it passes them on
 PRIOR_PIECES = 32_000  # weight of the prior, in pieces
-LONGEST_PIECE = 24
 START = "▁"  # how the vocabulary marks the start of a word
 END = b""  # no word is empty
+NO_MATCH = (-1, (0, 0.0))
 
 
 def count_words(docs: DataFrame, learn: Column) -> DataFrame:
@@ -100,20 +101,26 @@ class Lattice:
     """All spellings of a word with weighted pieces."""
 
     def __init__(self, vocabulary, weights: np.ndarray) -> None:
-        self.pieces = {vocabulary.id_to_piece(i): float(w) for i, w in enumerate(weights)
-                       if not (vocabulary.is_byte(i) or vocabulary.is_control(i) or vocabulary.is_unknown(i))}
+        self.pieces = Automaton()
+        for i, weight in enumerate(weights):
+            if not (vocabulary.is_byte(i) or vocabulary.is_control(i) or vocabulary.is_unknown(i)):
+                piece = vocabulary.id_to_piece(i)
+                self.pieces.add_word(piece, (len(piece), float(weight)))
+        self.pieces.make_automaton()
         self.bytes = {b: float(weights[vocabulary.piece_to_id(f"<0x{b:02X}>")]) for b in range(256)}
-        self.longest = min(LONGEST_PIECE, max(map(len, self.pieces)))
 
     def log_probability(self, word: str) -> float:
         """Forward recursion: ``total[i]`` sums over all spellings of the first ``i`` characters."""
-        text, find = START + word, self.pieces.get
-        total = [0.0]
-        for end in range(1, len(text) + 1):
-            ways = [total[start] + weight for start in range(max(0, end - self.longest), end)
-                    if (weight := find(text[start:end])) is not None]
-            if text[end - 1] not in self.pieces:
-                ways.append(total[-1] + sum(self.bytes[b] for b in text[end - 1].encode("utf-8", "replace")))
+        text, total = START + word, [0.0]
+        matches = self.pieces.iter(text)  # by where they end
+        last, (size, weight) = next(matches, NO_MATCH)
+        for end, character in enumerate(text):
+            ways = []
+            while last == end:
+                ways.append(total[end + 1 - size] + weight)
+                last, (size, weight) = next(matches, NO_MATCH)
+            if character not in self.pieces:
+                ways.append(total[end] + sum([self.bytes[b] for b in character.encode("utf-8", "replace")]))
             most = max(ways)
             total.append(most if len(ways) == 1 else most + math.log(sum([math.exp(w - most) for w in ways])))
         return total[-1]
