@@ -31,6 +31,8 @@ BLANKS = re.compile(r"\s+")
 NAMES = re.compile(r"[a-z]+")
 # Elements that never hold text of the page.
 HIDDEN = {"script", "style", "template", "noscript", "svg", "head", "title", "iframe", "object", "select", "textarea", "button"}
+# Elements that can stand in a head; any other one, or text, ends a head that is still open.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
@@ -67,6 +69,9 @@ class BlockReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.parts.append(" ")
+        if tag not in IN_HEAD:
+            # In a title, inline tags are taken as part of its text.
+            self.leave({"head"} if tag in INLINE or tag in VOID else {"head", "title"})
         if tag in VOID:
             return
         if tag == "a":
@@ -74,8 +79,6 @@ class BlockReader(HTMLParser):
         if tag in INLINE:
             return
         self.end_block()
-        if tag == "body":
-            self.leave({"head", "title"})
         self.leave({"p"} if tag not in CLOSES else {"p"} | CLOSES[tag])
         names = ["h" if tag in HEADINGS else tag]
         for name, value in attrs:
@@ -103,6 +106,8 @@ class BlockReader(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and not data.isspace():
+            self.leave({"head"})
         if not self.hidden:
             self.parts.append(data)
             if self.links:

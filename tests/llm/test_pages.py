@@ -46,6 +46,11 @@ def test_blocks_of_badly_closed_pages():
     assert blocks[0].path == ("body", "div", "post", "body", "p")
     assert [block.linked for block in blocks] == [0, 0, 0, 1, 0]
     assert page_text.read_blocks(None) == page_text.read_blocks("<p> </p>") == []
+    head = "<html><head>\n<meta charset=utf-8><title>no <b>no</b></title>\n<noscript><img src=x>no</noscript><style>no</style>\n"
+    for start in ("<p>", "<div><p>", "<a href=x></a>", "<img src=x>", "", "</head><p>", "<body><p>", "<title>no<p>"):
+        blocks = page_text.read_blocks(head + start + "one<script>no()</script><p>two")
+        assert [block.text for block in blocks] == ["one", "two"], start
+        assert "head" not in blocks[0].path
 
 
 def test_gradients_match_differences():
