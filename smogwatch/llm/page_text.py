@@ -126,6 +126,7 @@ BUCKETS = 2048
 WIDTH = 16
 HIDDEN_UNITS = 12
 TRAIN_PAGES = 150  # pages sampled for training
+TRAIN_CHARS = 20_000  # characters of block text taken from each of them
 TRAIN_LAYOUTS = 500  # training pages made from them
 PASSES = 3
 BLOCKS_TOGETHER = 5000  # blocks of several pages labelled at a time
@@ -333,15 +334,32 @@ def main_texts(pages: Iterable[str | None], labeller: Labeller) -> Iterator[str]
     yield from label()
 
 
-def extract_main_text(pages: DataFrame, train_pages: int = TRAIN_PAGES) -> DataFrame:
+def sample_blocks(html: str | None, most: int) -> list[str]:
+    """Texts of a page's blocks, ``most`` characters in all; where there are more, a hash of their text draws the blocks."""
+    taken = []
+    for text in sorted((block.text for block in read_blocks(html)), key=lambda text: zlib.crc32(text.encode("utf-8", "replace"))):
+        if most <= 0:
+            break
+        taken.append(text[:most])
+        most -= len(text)
+    return taken
+
+
+def extract_main_text(pages: DataFrame, train_pages: int = TRAIN_PAGES, train_chars: int = TRAIN_CHARS) -> DataFrame:
     """One row per page: ``page_id``, ``url``, ``text`` and ``n_chars``; a null page has an empty text.
 
     Texts for training come from the ``train_pages`` pages whose ids have the
-    least hashes.
+    least hashes. These pages are read whole, and each gives up to
+    ``train_chars`` characters of the text in its blocks.
     """
+    def read_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [sample_blocks(html.as_py(), train_chars) for html in batch.column("html")]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.list_(pa.string()))], names=["texts"])
+
     drawn = [r.page_id for r in pages.select("page_id").dropna().orderBy(F.xxhash64("page_id"), "page_id").limit(train_pages).collect()]
-    sample = pages.where(F.col("page_id").isin(drawn)).select(F.substring("html", 1, 20_000).alias("html")).limit(2 * train_pages).collect() if drawn else []
-    texts = sorted(block.text for row in sample for block in read_blocks(row.html))
+    sampled = pages.where(F.col("page_id").isin(drawn)).select("html").mapInArrow(read_sample, "texts array<string>")
+    texts = sorted(text for row in (sampled.limit(2 * train_pages).collect() if drawn else []) for text in row.texts)
     weights = pages.sparkSession.sparkContext.broadcast(train_labeller(texts).weights)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -99,3 +99,16 @@ def test_article_text_of_pages(spark):
     assert sum(texts[n] == expected[n] for n in expected) >= 38
     assert texts[50] == texts[51] == ""
     assert all(row.n_chars == len(row.text) for row in found)
+
+
+def test_training_reads_sampled_pages_whole(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(page_text, "train_labeller", lambda texts: learned.extend(texts) or page_text.Labeller())
+    styles = "<style>" + "p { margin: 0 }\n" * 3000 + "</style>"
+    rows = [(n, "u", f"<html><head>{styles}</head><body><p>{prose(n, 30)}</p><p>{prose(n + 50, 30)}</p></body></html>") for n in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    page_text.extract_main_text(pages)
+    assert learned == sorted(prose(n + k, 30) for n in range(5) for k in (0, 50))
+    learned.clear()
+    page_text.extract_main_text(pages, train_chars=100)
+    assert sum(map(len, learned)) == 500
