@@ -8,13 +8,15 @@ needs per character, so languages compare fairly, and the least count wins.
 
 The sample is bounded (``SAMPLE_DOCS`` texts and ``SAMPLE_CHARS`` characters
 per language); every whole document is parsed. Letters are compared in lower
-case; all other characters count as spaces.
+case; all other characters count as spaces. Each language tells its own
+``LETTERS`` most frequent letters apart. Writing systems with more letters put
+the others into ``SHARED`` classes, so they are matched too. Letters that a
+language's sample lacks match nothing in it.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,7 +27,9 @@ from pyspark.sql import functions as F
 
 SAMPLE_DOCS = 60
 SAMPLE_CHARS = 40_000
-LETTERS = 120  # most frequent letters told apart; the others match nothing
+LETTERS = 120  # most frequent letters of a language, each a class of its own
+SHARED = 120  # classes of its other letters
+PADDING = 0x110000  # stands behind the end of a text, above all code points
 STRETCH = 256  # characters parsed side by side
 AT_ONCE = 1 << 20  # characters held as numbers
 UNKNOWN = "und"
@@ -36,12 +40,11 @@ def code_points(text: str) -> np.ndarray:
 
 
 class LanguageModel(NamedTuple):
-    """``step[state, letter]`` is the next state, negative where a phrase ends; all languages share one table."""
+    """``steps[k][state, letter]`` is language ``k``'s next state, negative where a phrase ends; state 1 is the root."""
 
     languages: list[str]
-    letters: np.ndarray  # class of every code point
-    step: np.ndarray
-    roots: np.ndarray
+    letters: list[np.ndarray]  # class of every code point in each language
+    steps: list[np.ndarray]
     rates: np.ndarray  # phrases per character of each language's own text
 
 
@@ -75,27 +78,31 @@ def suffix_automaton(text: list[int], letters: int) -> np.ndarray:
     return np.array(step, dtype=np.int32)
 
 
+def classify_letters(samples: dict[str, str]) -> list[np.ndarray]:
+    """For each language, the class of every code point: 0 padding, 1 not a letter, 2 a letter its sample lacks, 3 and up its letters."""
+    lower = np.fromiter((ord(chr(c).lower()[0]) if chr(c).isalpha() else 0 for c in range(PADDING)), dtype=np.uint32, count=PADDING)
+    found = []
+    for text in samples.values():
+        own, counts = np.unique(lower[code_points(text)], return_counts=True)
+        own = own[np.argsort(-counts, kind="stable")]
+        own = own[own > 0]
+        number = np.arange(len(own))
+        classes = np.full(PADDING, 2, dtype=np.uint8)
+        classes[own] = 3 + np.where(number < LETTERS, number, LETTERS + (number - LETTERS) % SHARED)
+        classes[0] = 1
+        found.append(np.append(classes[lower], np.uint8(0)))
+    return found
+
+
 def fit_languages(samples: dict[str, str]) -> LanguageModel:
     """A model from one sample text per language; a fifth of it is held back to measure the language's own rate."""
-    letters = np.full(0x110000, 1, dtype=np.uint8)  # 0: padding, 1: not a letter, 2: a rare letter
-    letters[np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)] = 2
-    counts = Counter(c for text in samples.values() for c in text.lower() if c.isalpha())
-    for number, (c, _) in enumerate(counts.most_common(LETTERS)):
-        for form in {c, c.upper()}:
-            if len(form) == 1:
-                letters[ord(form)] = 3 + number
-    n = 3 + min(LETTERS, len(counts))
-    tables, roots, at = [], [], 0
-    for text in samples.values():
-        table = suffix_automaton([x for x in letters[code_points(text[:len(text) * 4 // 5])].tolist() if x != 2], n)
-        restart = np.where(table[1] > 0, table[1], 1)
-        table = np.where(table > 0, table + at, -(restart + at)[None, :])
-        table[:, 0] = np.arange(len(table)) + at
-        tables.append(table)
-        roots.append(at + 1)
-        at += len(table)
-    model = LanguageModel(list(samples), letters, np.concatenate(tables).astype(np.int32), np.array(roots, np.int32),
-                          np.ones(len(samples)))
+    letters, steps = classify_letters(samples), []
+    for classes, text in zip(letters, samples.values()):
+        table = suffix_automaton(classes[code_points(text[:len(text) * 4 // 5])].tolist(), int(classes.max()) + 1)
+        table = np.where(table > 0, table, -np.where(table[1] > 0, table[1], 1)[None, :])
+        table[:, 0] = np.arange(len(table))
+        steps.append(table.astype(np.int32))
+    model = LanguageModel(list(samples), letters, steps, np.ones(len(samples)))
     rates = [count_phrases(model, [text[len(text) * 4 // 5:] or "a"])[0, k] / max(1, len(text) - len(text) * 4 // 5)
              for k, text in enumerate(samples.values())]
     return model._replace(rates=np.array(rates))
@@ -107,20 +114,21 @@ def count_phrases(model: LanguageModel, texts: list[str]) -> np.ndarray:
     Texts are cut into stretches that are parsed side by side, one character
     of each per step; a phrase ends at the end of its stretch.
     """
-    letters = [model.letters[code_points(text)] for text in texts]
-    stretches = np.array([-(-len(x) // STRETCH) for x in letters])
-    rows = np.zeros((int(stretches.sum()), STRETCH), dtype=np.uint8)
+    points = [code_points(text) for text in texts]
+    stretches = np.array([-(-len(x) // STRETCH) for x in points])
+    rows = np.full((int(stretches.sum()), STRETCH), PADDING, dtype=np.uint32)
     starts = np.concatenate(([0], np.cumsum(stretches)))
     flat = rows.reshape(-1)
-    for x, first in zip(letters, starts):
+    for x, first in zip(points, starts):
         flat[first * STRETCH:first * STRETCH + len(x)] = x
-    columns, step, width = np.ascontiguousarray(rows.T).astype(np.int32), model.step.reshape(-1), model.step.shape[1]
+    columns = np.ascontiguousarray(rows.T)
     out = np.zeros((len(texts), len(model.languages)))
     owner = np.repeat(np.arange(len(texts)), stretches)
-    for k, root in enumerate(model.roots):
-        state, phrases = np.full(len(rows), root, dtype=np.int32), np.ones(len(rows), dtype=np.int32)
-        for letter in columns:
-            state = step.take(state * width + letter)
+    for k, (letters, table) in enumerate(zip(model.letters, model.steps)):
+        step, width = table.reshape(-1), table.shape[1]
+        state, phrases = np.ones(len(rows), dtype=np.int32), np.ones(len(rows), dtype=np.int32)
+        for column in columns:
+            state = step.take(state * width + letters.take(column))
             phrases += state < 0
             np.abs(state, out=state)
         out[:, k] = np.bincount(owner, phrases, minlength=len(texts))
@@ -130,7 +138,7 @@ def count_phrases(model: LanguageModel, texts: list[str]) -> np.ndarray:
 def identify(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], list[float]]:
     """The language and a score from 0 to 1 for each text; ``und`` and 0 for a null text or one without letters."""
     names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-    known = [i for i, text in enumerate(texts) if text and (model.letters[code_points(text)] > 1).any()]
+    known = [i for i, text in enumerate(texts) if text and (model.letters[0][code_points(text)] > 1).any()]
     if known:
         phrases = count_phrases(model, [texts[i] for i in known]) / (model.rates / model.rates.mean())
         best = phrases.argmin(axis=1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -284,6 +285,19 @@ def test_cross_parsing_counts_longest_matches():
         assert abs(languages.count_phrases(model, [text])[0, 0] - count_phrases_slowly(text, learned)) <= 1
 
 
+def test_languages_with_many_letters():
+    """Made-up languages: two write the same 400 syllables in other orders, a third has 120 letters that are more frequent."""
+    draw = random.Random(5)
+    syllables = [chr(0xAC00 + 7 * n) for n in range(400)]
+    words = ["".join(draw.sample(syllables, 3)) for _ in range(500)]
+
+    def text(size: int) -> str:
+        return " ".join(draw.choice(words) for _ in range(size))
+    samples = {"forth": text(5000), "back": text(5000)[::-1], "often": "".join(chr(0x4E00 + n % 120) for n in range(40_000))}
+    found, _ = languages.identify(languages.fit_languages(samples), [text(20) if n % 2 else text(20)[::-1] for n in range(40)])
+    assert found == ["forth" if n % 2 else "back" for n in range(40)]
+
+
 def test_languages_of_held_out_documents(spark):
     """Two made-up languages with the same letters but other letter sequences."""
     def text(seed: int) -> str:
