@@ -7,7 +7,8 @@ needs few phrases. Counts are divided by what a held-back part of the sample
 needs per character, so languages compare fairly, and the least count wins.
 
 The sample is bounded (``SAMPLE_DOCS`` texts and ``SAMPLE_CHARS`` characters
-per language); every whole document is parsed. Letters are compared in lower
+per language, ``TEXT_CHARS`` characters per text); every whole document is
+parsed. Letters are compared in lower
 case; all other characters count as spaces. Each language tells its own
 ``LETTERS`` most frequent letters apart. Writing systems with more letters put
 the others into ``SHARED`` classes, so they are matched too. Letters that a
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 SAMPLE_DOCS = 60
 SAMPLE_CHARS = 40_000
+TEXT_CHARS = 4_000
 LETTERS = 120  # most frequent letters of a language, each a class of its own
 SHARED = 120  # classes of its other letters
 PADDING = 0x110000  # stands behind the end of a text, above all code points
@@ -148,31 +150,34 @@ def identify(model: LanguageModel, texts: list[str | None]) -> tuple[list[str],
     return names, scores
 
 
-def read_samples(docs: DataFrame, learn: Column) -> dict[str, str]:
+def read_samples(docs: DataFrame, learn: Column, text_chars: int = TEXT_CHARS) -> dict[str, str]:
     """Up to ``SAMPLE_CHARS`` of labelled text per language, from ``SAMPLE_DOCS`` documents drawn by a hash of their id.
 
     The draw reads ids and languages only; texts are read for the drawn ids.
+    A text longer than ``text_chars`` gives that many characters from a place
+    drawn by another hash of its id, as long texts may open with a shared notice.
     """
     labelled = docs.where(learn & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
     draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     drawn = labelled.select("lang", "doc_id").withColumn("_n", F.row_number().over(draw)).where(F.col("_n") <= SAMPLE_DOCS)
     ids = [row.doc_id for row in drawn.select("doc_id").collect()]
-    each = SAMPLE_CHARS // 10
+    places = F.greatest(F.length("text") - text_chars, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("doc_id", F.lit("place")), places).cast("int") + 1
     texts = labelled.where(F.col("doc_id").isin(ids) & F.col("text").isNotNull()).select(
-        "lang", "doc_id", F.substring("text", 1, each).alias("text")).distinct().collect() if ids else []
+        "lang", "doc_id", F.substring("text", start, F.lit(text_chars)).alias("text")).distinct().collect() if ids else []
     samples: dict[str, str] = {}
     for row in sorted(texts, key=lambda row: (row.lang, zlib.crc32(str(row.doc_id).encode()), row.text)):
         samples[row.lang] = (samples.get(row.lang, "") + " " + row.text)[:SAMPLE_CHARS]
     return samples
 
 
-def identify_languages(docs: DataFrame, learn: Column) -> DataFrame:
+def identify_languages(docs: DataFrame, learn: Column, text_chars: int = TEXT_CHARS) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every document.
 
-    Only labelled rows where ``learn`` holds are learned from. Without any, all
-    predictions are ``und``.
+    Only labelled rows where ``learn`` holds are learned from, up to
+    ``text_chars`` characters of each. Without any, all predictions are ``und``.
     """
-    samples = read_samples(docs, learn)
+    samples = read_samples(docs, learn, text_chars)
     fitted = docs.sparkSession.sparkContext.broadcast(tuple(fit_languages(samples)) if samples else None)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

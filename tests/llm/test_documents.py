@@ -311,6 +311,17 @@ def test_languages_of_held_out_documents(spark):
     assert all(0 <= row.score <= 1 for row in found.values())
 
 
+def test_samples_reach_behind_a_shared_notice(spark):
+    """Made-up texts that all open with the same 5,000 characters."""
+    rows = [(i, "notice! " * 625 + prose(i, 9000), "xx") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = languages.read_samples(docs, F.lit(True))["xx"]
+    assert len(sample) == languages.SAMPLE_CHARS
+    assert sample.count("notice") * 8 < len(sample) / 2
+    shorter = languages.read_samples(docs, F.lit(True), text_chars=100)["xx"]
+    assert len(shorter) == 20 * 101
+
+
 class Pieces:
     """A made-up vocabulary of three letters and some pairs."""
 
