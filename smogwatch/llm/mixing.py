@@ -10,7 +10,8 @@ stop. The last document is taken if that brings the sum closer to the target.
 One source may hold a third of all documents, so keys are never sorted source
 by source in one task: they fall into ``BINS`` ordered bins, bins are summed,
 and only the documents of the one bin where a source's target is reached are
-sorted. What comes out per source is a cut-off key, which every row then
+sorted. Bins are cut so that none holds much of a source, whatever the quality
+weights of its documents. What comes out per source is a cut-off key, which every row then
 compares with its own key.
 
 Draws depend on ``doc_id`` and the seed alone, so reruns agree. A null source
@@ -28,6 +29,7 @@ from smogwatch.operators.joins import bounded_broadcast
 
 BINS = 1 << 14
 MOST_EPOCHS = 3
+LEAST_WEIGHT = 0.05  # of a document's quality
 
 
 def draw_keys(docs: DataFrame, seed: int = 7) -> DataFrame:
@@ -39,7 +41,7 @@ def draw_keys(docs: DataFrame, seed: int = 7) -> DataFrame:
     symbols = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[#*$%&|<>]"))
     drawn = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rows = docs.withColumn("_size", words).withColumn("_symbols", symbols)
-    weight = F.greatest(F.lit(0.05), (1 - F.col("_symbols") / (F.col("_size") + 1)) * F.col("_size") / (F.col("_size") + 50))
+    weight = F.greatest(F.lit(LEAST_WEIGHT), (1 - F.col("_symbols") / (F.col("_size") + 1)) * F.col("_size") / (F.col("_size") + 50))
     return rows.withColumn("_key", F.struct((-F.log(drawn) / weight).alias("key"), F.col("doc_id").alias("doc_id"),
                                             F.col("_size").alias("size"))).drop("_symbols")
 
@@ -68,7 +70,15 @@ def share_out(sources: DataFrame, most: int = MOST_EPOCHS) -> DataFrame:
 
 
 def _bin():
-    return F.floor((1 - F.exp(-F.col("_key.key"))) * BINS)
+    """The bin of a key; bins rise with the keys.
+
+    Keys of weight w are distributed as 1 - exp(-w key). Bins are even for a
+    mixture of three weights, each 2.7 times the one before, which span all
+    weights up to 1. So a bin is expected to hold at most 3 * 2.7 / ``BINS`` of
+    the documents of any weight.
+    """
+    spread = [LEAST_WEIGHT ** (1 - k / 3) for k in range(3)]
+    return F.floor(sum(1 - F.exp(F.col("_key.key") * -weight) for weight in spread) / len(spread) * BINS)
 
 
 def plan_mix(drawn: DataFrame) -> DataFrame:

@@ -173,6 +173,15 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(docs).count() == mixed["copies"].sum()
 
 
+@pytest.mark.parametrize("words", [2, 10, 100, 5000])
+def test_no_bin_holds_much_of_a_source(spark, words):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("web").alias("source"), F.repeat(F.lit("word "), F.lit(words)).alias("text"))
+    keys = mixing.draw_keys(docs).select("_key", mixing._bin().alias("bin"))
+    bins = keys.groupBy("bin").agg(F.count("*").alias("n"), F.min("_key").alias("least"), F.max("_key").alias("most")).orderBy("bin").collect()
+    assert max(row.n for row in bins) < 20_000 / 500
+    assert all(a.most < b.least for a, b in zip(bins, bins[1:]))
+
+
 def test_full_sources_pass_on_their_share(spark):
     sources = spark.createDataFrame([("a", 10, 3), ("b", 1000, 1), ("c", 990, 1)], "source string, source_size long, weight int")
     targets = {row.source: row.target for row in mixing.share_out(sources).collect()}
