@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogwatch.llm.exact_dedup import find_exact_duplicates
+from smogwatch.llm.filter_audit import audit_filters
 from smogwatch.llm.language_model import score_texts
 from smogwatch.llm.languages import identify_languages
 from smogwatch.llm.mixing import count_copies, draw_keys, plan_mix
@@ -22,6 +23,7 @@ from smogwatch.llm.page_text import extract_main_text
 from smogwatch.llm.quality import judge_quality
 from smogwatch.llm.sharding import assign_shards
 from smogwatch.llm.url_rules import apply_url_rules
+from smogwatch.llm.whitening import whiten
 
 # Hosts and starts of paths that are blocked or allowed.
 URL_RULES = [
@@ -108,3 +110,13 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The document that stays for every text, and the size of its group."""
     return find_exact_duplicates(read_documents(spark, base_dir)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove from every source, at each step of each order of application."""
+    return audit_filters(read_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest components of all embeddings."""
+    return whiten(spark.read.parquet(f"{base_dir}/embeddings.parquet"), "embedding", "vec_id")
