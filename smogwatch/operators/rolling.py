@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogwatch.operators.timewindows import (
@@ -31,6 +31,19 @@ def rolling_mean(df: DataFrame, value: str = "co", ts: str = "ts", keys=("monito
     return home_rows(_rolling_columns(placed, keys, value, hours, out, count_out))
 
 
+def rolling_mean_after_changes(df: DataFrame, changed: Column, value: str = "co", ts: str = "ts", keys=("monitor_id",),
+                               hours: int = 8, out: str = "avg_8h", count_out: str | None = "n_values",
+                               bucket_hours: int = DEFAULT_BUCKET_HOURS) -> DataFrame:
+    """``rolling_mean`` of only those rows whose frame holds a ``changed`` row.
+
+    ``df`` must hold the rows up to ``hours - 1`` hours around each changed one.
+    """
+    placed = with_overlap_buckets(df.withColumn("_changed", changed), ts, behind=hours - 1, ahead=0, bucket_hours=bucket_hours)
+    stale = F.max("_changed").over(bucket_window(keys).rangeBetween(-(hours - 1), 0))
+    rolled = _rolling_columns(placed, keys, value, hours, out, count_out).withColumn("_stale", stale)
+    return home_rows(rolled).where("_stale").drop("_stale", "_changed")
+
+
 def rolling_mean_with_lookahead(df: DataFrame, value: str = "co", ts: str = "ts", keys=("monitor_id",),
                                 hours: int = 8, threshold: float = 0.6, horizon: int = 1,
                                 out: str = "avg_8h", target: str = "target",

@@ -1,62 +1,32 @@
-"""The stored table of current hourly readings, kept up to date by merging new feed rows.
-
-The table is Parquet partitioned by UTC day of the reading's hour. Merging a
-batch of feed rows rewrites only the day partitions the batch touches: the
-stored rows of those days are unioned with the batch's rows, the latest
-version per monitor-hour is kept (latest ``received_ts``, ties to the larger
-``msg_id``), and those partitions are overwritten. Latest-wins is
-associative and idempotent, so the table does not depend on how rows are
-batched or ordered, and replaying a batch leaves it unchanged. The merged
-partitions are checkpointed (to the shared ``spark.checkpoint.dir``) before
-the overwrite, so the job never reads the files it replaces.
+"""The stored table of current hourly readings, kept up to date by adding new feed rows.
+
+The table holds versions: every batch adds its cleaned rows, the latest per
+monitor and hour, to the UTC days they measure (see ``sources.day_table``).
+Nothing stored is rewritten, so a batch with one late row costs one row. The
+current reading of an hour is picked on reading: the version with the latest
+``received_ts``, ties to the larger ``msg_id``. This choice does not depend on
+how rows are batched or ordered, and a batch that runs again changes nothing.
+
+Many small batches leave many small files and outdated versions behind.
+``compact_table`` writes the current readings to a new table, to go on with
+instead; it can run at any time, apart from the batches.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogwatch.operators.joins import bounded_broadcast
 from smogwatch.operators.versions import clean_feed_values, latest_per_key, with_hour
+from smogwatch.sources.day_table import BATCH, append_batch, clustered_for_write, distinct_days, new_batch_id, read_days
 
 TABLE_COLUMNS = ["monitor_id", "ts", "station_id", "msg_id", "received_ts", "co", "avg_8h", "flag",
                  "comment", "source"]
 FEED_COLUMNS = ["msg_id", "station_code", "monitor_id", "obs_ts", "received_ts", "co_raw", "avg8_raw",
                 "flag_raw", "comment", "source"]
-
-
-def read_partitions(spark: SparkSession, path: str, days: list, column: str = "day") -> DataFrame | None:
-    """Rows of a day-partitioned table for the given days (partition pruning), or None if it has no files yet."""
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-    return table.where(F.col(column).isin(days))
-
-
-def clustered_for_write(df: DataFrame, column: str = "day") -> DataFrame:
-    """Bring the rows of a partition value together before a partitioned write.
-
-    A small day is written by one task as one file. Adaptive execution splits
-    a day larger than its advisory partition size among several tasks, so
-    write tasks do not grow with the number of monitors.
-    """
-    return df.hint("rebalance", column)
-
-
-def overwrite_partitions(df: DataFrame, path: str, column: str = "day") -> None:
-    """Replace exactly the partitions present in ``df``; other partitions stay as they are."""
-    (clustered_for_write(df, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(column).parquet(path))
-
-
-def touched_days(feed_rows: DataFrame) -> list:
-    """UTC days of the hours a batch of feed rows measures (one cheap, column-pruned distinct)."""
-    day = F.to_date(F.date_trunc("hour", "obs_ts")).alias("day")
-    return sorted(r.day for r in feed_rows.select(day).distinct().collect())
+# Sorts before the batches of streams, which count from 0.
+COMPACTED = -1
 
 
 def candidate_rows(feed_rows: DataFrame, monitors: DataFrame, keep_unknown: bool) -> tuple[DataFrame, DataFrame]:
@@ -70,32 +40,43 @@ def candidate_rows(feed_rows: DataFrame, monitors: DataFrame, keep_unknown: bool
     return cleaned, unknown
 
 
+def current_rows(versions: DataFrame) -> DataFrame:
+    """Of all stored versions of a monitor's hour, the valid one; of copies, the one stored first."""
+    age = versions.withColumn("_age", -F.col(BATCH))
+    return latest_per_key(age, ["monitor_id", "ts"], ("received_ts", "msg_id", "_age")).drop("_age")
+
+
 def merge_feed(spark: SparkSession, feed_rows: DataFrame, monitors: DataFrame, table_path: str,
                quarantine_path: str | None = None, batch_id: int | None = None, keep_unknown: bool = False) -> list:
-    """Merge feed rows into the stored current-readings table; return the days touched.
+    """Add feed rows to the stored readings; return the days touched.
 
     Rows of unregistered monitors go to ``quarantine_path`` (one folder per
     batch, overwritten on replay) instead of the table, or with
-    ``keep_unknown`` into the table, without a station.
+    ``keep_unknown`` into the table, without a station. Without a
+    ``batch_id``, the rows are a batch of their own.
     """
-    cand, unknown = candidate_rows(feed_rows, monitors, keep_unknown)
+    batch_id = new_batch_id() if batch_id is None else batch_id
+    versions, unknown = candidate_rows(feed_rows, monitors, keep_unknown)
     if quarantine_path is not None:
-        where = f"{quarantine_path.rstrip('/')}/batch={batch_id if batch_id is not None else 0}"
-        unknown.write.mode("overwrite").parquet(where)
-    # Days are bounded by the time span a batch covers, so this list is small.
-    days = touched_days(feed_rows)
-    if not days:
-        return []
-    stored = read_partitions(spark, table_path, days)
-    if stored is None:
-        overwrite_partitions(cand, table_path)
-    else:
-        both = cand.unionByName(stored.select(*TABLE_COLUMNS, "day"))
-        # Checkpointed so the overwrite never reads the files it replaces.
-        overwrite_partitions(latest_per_key(both, ["monitor_id", "ts"]).checkpoint(), table_path)
+        unknown.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/{BATCH}={batch_id}")
+    days = distinct_days(feed_rows, F.to_date(F.date_trunc("hour", "obs_ts")))
+    if days:
+        append_batch(versions, table_path, batch_id)
     return days
 
 
+def read_current_days(spark: SparkSession, table_path: str, days: list) -> DataFrame | None:
+    """Current readings of the given days, with ``day``; None if the table has none of them."""
+    versions = read_days(spark, table_path, days)
+    return None if versions is None else current_rows(versions).drop(BATCH)
+
+
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored current-readings table without its partition column."""
-    return spark.read.parquet(table_path).select(*TABLE_COLUMNS)
+    """All current readings."""
+    return current_rows(spark.read.parquet(table_path)).select(*TABLE_COLUMNS)
+
+
+def compact_table(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Write the current readings, without outdated versions, as a new table that batches can be added to."""
+    current = current_rows(spark.read.parquet(table_path)).withColumn(BATCH, F.lit(COMPACTED).cast("long"))
+    clustered_for_write(current).write.mode("errorifexists").partitionBy("day", BATCH).parquet(new_path)

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogwatch.operators.joins import bounded_broadcast, monitor_stations
-from smogwatch.plans.feed_table import clustered_for_write
 from smogwatch.plans import sqltext as S
 from smogwatch.plans.exports import _LONG_CTE, export_to_long
 from smogwatch.plans.feed import feed_rows, readings
 from smogwatch.sources import read_table
+from smogwatch.sources.day_table import clustered_for_write
 
 HOURLY_COLUMNS = ["monitor_id", "ts", "co", "avg_8h", "flag", "comment", "origin"]
 
