@@ -315,6 +315,12 @@ def label_rows(rows: DataFrame) -> DataFrame:
     return out.withColumn("stratum", F.concat(F.col("risk_a").cast("string"), F.lit("_"), F.col("risk_b").cast("string")))
 
 
+def label_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The modelling table of export lines (file_id, line_no, line): all well-formed data lines, imputed and labelled."""
+    good = data_lines(lines, files).where(F.size("fields") == FIELD_COUNT)
+    return label_rows(typed_rows(good)).select("file_id", "line_no", *LABEL_COLUMNS)
+
+
 def label_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return label_rows(ingest_rows(spark, base_dir)).select("file_id", "line_no", *LABEL_COLUMNS)
 

@@ -44,8 +44,8 @@ def local_session(cores: int = 8, app: str = "smogwatch", scratch: str | None =
     return spark
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint directory.
 
     Durable job state (streaming checkpoints, written tables used to cut
     lineage, saved models when no path is given) must live on storage every
@@ -56,4 +56,16 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise ValueError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
-    return base.rstrip("/") + f"/{purpose}-{uuid.uuid4().hex[:12]}"
+    return base.rstrip("/")
+
+
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared checkpoint directory."""
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever storage the session can reach."""
+    context = spark.sparkContext
+    where = context._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(context._jsc.hadoopConfiguration()).exists(where)
