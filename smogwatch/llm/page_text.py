@@ -122,7 +122,9 @@ def read_blocks(html: str | None) -> list[Block]:
     return reader.blocks
 
 
-BUCKETS = 2048
+BUCKETS = 2048  # hashed names of tags, then hashed words
+TAG_BUCKETS = 512
+WORD_WEIGHT = 0.25  # words count for less than the path, or a page of unusual words would outweigh its tags
 WIDTH = 16
 HIDDEN_UNITS = 12
 TRAIN_PAGES = 150  # pages sampled for training
@@ -134,12 +136,12 @@ BLOCKS_TOGETHER = 5000  # blocks of several pages labelled at a time
 
 @lru_cache(maxsize=200_000)
 def bucket_of(word: str) -> int:
-    return zlib.crc32(b"word " + word.encode("utf-8", "replace")) % BUCKETS
+    return TAG_BUCKETS + zlib.crc32(b"word " + word.encode("utf-8", "replace")) % (BUCKETS - TAG_BUCKETS)
 
 
 @lru_cache(maxsize=20_000)
 def buckets_of_path(path: tuple[str, ...]) -> list[int]:
-    return [zlib.crc32(b"tag " + name.encode("utf-8", "replace")) % BUCKETS for name in dict.fromkeys(path)]
+    return [zlib.crc32(b"tag " + name.encode("utf-8", "replace")) % TAG_BUCKETS for name in dict.fromkeys(path)]
 
 
 def features(blocks: list[Block]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -154,7 +156,9 @@ def features(blocks: list[Block]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
         numbers.append((math.log1p(len(block.text)) / 5, block.linked, block.text[-1:] in ".!?\"", i == 0))
     count = np.array(sizes, int)
     owner = np.repeat(np.arange(len(count)) // 2, count)
-    weight = np.repeat(np.maximum(count, 1) ** -0.5, count).astype(np.float32)
+    shares = np.maximum(count, 1) ** -0.5
+    shares[1::2] *= WORD_WEIGHT
+    weight = np.repeat(shares, count).astype(np.float32)
     return owner, np.array(bucket, int), weight, np.array(numbers, np.float32).reshape(-1, 4)
 
 
@@ -171,6 +175,7 @@ class Labeller:
             scaled = lambda *shape: (draw.normal(size=shape) * shape[-2] ** -0.5 if len(shape) > 1 else np.zeros(shape)).astype(np.float32)
             inputs = WIDTH + 4
             weights = {"hash": (draw.normal(size=(BUCKETS, WIDTH)) * 0.1).astype(np.float32), "out": scaled(2 * HIDDEN_UNITS + inputs, 1), "bias": scaled(1)}
+            weights["hash"][TAG_BUCKETS:] = 0  # words that training never meets say nothing
             for side in ("forth", "back"):
                 weights[side] = scaled(inputs + HIDDEN_UNITS, 4 * HIDDEN_UNITS)
                 weights[side + " bias"] = np.repeat([0, 1, 0, 0], HIDDEN_UNITS).astype(np.float32)
@@ -350,7 +355,9 @@ def extract_main_text(pages: DataFrame, train_pages: int = TRAIN_PAGES, train_ch
 
     Texts for training come from the ``train_pages`` pages whose ids have the
     least hashes. These pages are read whole, and each gives up to
-    ``train_chars`` characters of the text in its blocks.
+    ``train_chars`` characters of the text in its blocks. Repeated rows and
+    repeated ids each give a row, an empty table none; other columns of
+    ``pages`` are ignored, whatever their names.
     """
     def read_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -101,6 +101,19 @@ def test_article_text_of_pages(spark):
     assert all(row.n_chars == len(row.text) for row in found)
 
 
+def test_short_paragraphs_stay(spark):
+    """Short paragraphs, also of numbers or of words that no other page has, belong to the article; a long footer does not."""
+    def short(n: int) -> list[str]:
+        return [prose(n, 4), prose(n + 1, 50), f"{n}{n} 4556 {n}, {n}7.", prose(n + 2, 1), f"qx{n}zz vv{n}.", prose(n + 3, 8), prose(n + 4, 30)]
+    rows = [(n, "u", f"<html><body><nav><ul><li><a href='/'>{prose(n, 2)}</a><li><a href='/b'>{prose(n + 1, 1)}</a></ul></nav><div class=ad>{prose(n, 12)}</div>"
+                     f"<article><h1>{n} {n}</h1>{''.join(f'<p>{text}</p>' for text in short(10 * n))}</article><footer>{prose(n + 5, 25)}.</footer></body></html>")
+            for n in range(100)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {row.page_id: row.text for row in page_text.extract_main_text(pages).collect()}
+    assert found == {n: "\n\n".join((f"{n} {n}", *short(10 * n))) for n in range(100)}
+    assert page_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_training_reads_sampled_pages_whole(spark, monkeypatch):
     learned = []
     monkeypatch.setattr(page_text, "train_labeller", lambda texts: learned.extend(texts) or page_text.Labeller())
