@@ -28,6 +28,8 @@ from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smogwatch.llm.frequent import most_frequent
+
 BROADCAST_WORDS = 200_000
 COUNTED_WORDS = 200_000  # distinct words a task counts before it passes them on
 PRIOR_PIECES = 32_000  # weight of the prior, in pieces
@@ -143,6 +145,8 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary_file: str) -> DataFra
 
     ``score`` is the log10 probability of the text in the lattice model.
     ``base_score`` is that of a smoothed word-count model, for comparison.
+    Repeated rows and repeated ids each give a row, an empty table none; other
+    columns of ``docs`` are ignored unless ``learn`` names them.
     """
     spark = docs.sparkSession
     with open(vocabulary_file, "rb") as f:
@@ -151,7 +155,7 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary_file: str) -> DataFra
     words = score_words(words, definition, *weigh_pieces(words, definition)).checkpoint()
     size = words.agg(F.coalesce(F.sum("trained"), F.lit(0)).alias("tokens"), F.count_if(F.col("trained") > 0).alias("words")).first()
     floor = math.log10(size.tokens + 0.5 * (size.words + 1))
-    top = words.orderBy(F.desc("seen"), "word").limit(BROADCAST_WORDS).select("word", "trained", "log_p").toArrow()
+    top = most_frequent(words, "seen", BROADCAST_WORDS).select("word", "trained", "log_p").toArrow()
     frequent = spark.sparkContext.broadcast((top.column("word").to_pylist(), top.column("trained").to_numpy(), top.column("log_p").to_numpy()))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogwatch.llm.components import connected_components
+from smogwatch.llm.frequent import most_frequent
 from smogwatch.llm.shingles import WordHasher, shingle_sets
 from smogwatch.operators.joins import bounded_broadcast
 
@@ -77,8 +78,8 @@ def count_repeated(docs: DataFrame, least: int = 16, most: int = MOST_COMMON) ->
             yield repeated()
 
     counts = docs.select("text").mapInArrow(count, "shingle long, documents long").groupBy("shingle").agg(
-        F.sum("documents").alias("documents")).where(F.col("documents") >= least)
-    common = counts.orderBy(F.desc("documents"), "shingle").limit(most).toArrow()
+        F.sum("documents").alias("documents")).where(F.col("documents") >= least).checkpoint()
+    common = most_frequent(counts, "documents", most).toArrow()
     shingles = common.column("shingle").to_numpy().view(np.uint64)
     order = np.argsort(shingles)
     return shingles[order], common.column("documents").to_numpy()[order]

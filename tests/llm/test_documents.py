@@ -14,7 +14,7 @@ import pytest
 from odd_documents import no_documents, odd_documents, odd_texts, prose
 from pyspark.sql import functions as F
 
-from smogwatch.llm import exact_dedup, language_model, languages, mixing, near_duplicates, packing, quality, selection, sharding
+from smogwatch.llm import exact_dedup, frequent, language_model, languages, mixing, near_duplicates, packing, quality, selection, sharding
 
 
 def words_of(text: str | None) -> list[str]:
@@ -380,6 +380,14 @@ def test_text_scores(spark, monkeypatch, broadcast_words):
         assert math.isfinite(row.score) and row.score < 0
 
 
+@pytest.mark.parametrize("most", [0, 1, 5, 40, 10_000])
+def test_most_frequent(spark, most):
+    times = [1] * 50 + [2] * 20 + [3] * 7 + [900, 1000, 5000, 5000]
+    rows = spark.createDataFrame(list(enumerate(times)), "id long, seen long")
+    found = sorted(row.seen for row in frequent.most_frequent(rows, "seen", most).collect())
+    assert found == {0: [], 1: [], 5: times[-4:], 40: times[50:], 10_000: times}[most]
+
+
 def test_empty_tables(spark):
     docs = no_documents(spark)
     everything = F.lit(True)
