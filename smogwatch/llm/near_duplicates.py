@@ -19,7 +19,9 @@ first, few other sets share one.
    candidates is high, and a pair must then share as many more shingles before
    its similarity is computed exactly. Only links that join parts of the group
    leave the task, never all pairs. Groups too large for one task are cut into
-   blocks, and every two blocks meet in one task.
+   blocks. Each block is first compared in itself and with a few
+   representatives of the group, which joins most variants of one text. Only
+   sets that this leaves apart from the rest then meet the other blocks.
 5. Links make up components.
 
 Documents with equal sets are one node throughout, so copies cost nothing.
@@ -32,7 +34,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogwatch.llm.components import connected_components
@@ -44,6 +46,7 @@ COUNTED_SHINGLES = 1 << 20  # in a window of documents
 MOST_COMMON = 200_000  # shingles whose counts order the prefixes
 BLOCK_SHINGLES = 2_000_000  # in a group that one task verifies
 BLOCK_SETS = 2_000
+REPRESENTATIVES = 32  # of a group of several blocks, about
 COLUMNS_AT_A_TIME = 4096
 
 
@@ -265,20 +268,10 @@ def verify_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
-def link_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Links (a, b) between different sets, enough to join every component."""
-    classes = rows.groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("classes").alias("classes"))
-    postings = rows.select("set_id", "n_shingles", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
-    shared = bounded_broadcast(shared.where("hub != last").select("shingle", "hub"), stored=True)
-    members = postings.join(shared, "shingle").select("hub", "set_id", "n_shingles").distinct().checkpoint()
-    groups = members.groupBy("hub").agg(F.ceil(F.greatest(
-        F.sum("n_shingles") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_SETS)).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    blocks = members.join(bounded_broadcast(groups), "hub").withColumn("_block", block).withColumn(
-        "_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "hub", F.least("_block", "_other").alias("i"), F.greatest("_block", "_other").alias("j"), "set_id")
+def link_blocks(docs: DataFrame, rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Links (a, b) between the sets that meet in ``blocks`` (hub, i, j, set_id), enough to join what is linked there."""
     by_group = ["hub", "i", "j"]
+    classes = rows.groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("classes").alias("classes"))
     blocks = (blocks.join(classes, "set_id").repartition(*by_group).sortWithinPartitions(*by_group, "n_shingles")
               .mapInArrow(keep_partnered, "hub long, i int, j int, set_id long").checkpoint())
     involved = bounded_broadcast(blocks.select("set_id").distinct(), stored=True)
@@ -290,12 +283,64 @@ def link_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
             .mapInArrow(verify_groups, "a long, b long"))
 
 
+def count_blocks(condition: Column) -> Column:
+    """Blocks that the group's sets with ``condition`` fill."""
+    return F.ceil(F.greatest(F.sum(F.when(condition, F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES,
+                             F.count_if(condition) / BLOCK_SETS)).cast("int")
+
+
+def block_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("set_id"), F.greatest(blocks, F.lit(1))).cast("int")
+
+
+def settle_large_groups(docs: DataFrame, rows: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """First links of groups of several blocks, and their members with ``loose``: not yet joined to the most of the group.
+
+    Every block is compared in itself and with the same few representatives of
+    its group, so the copies of a set do not grow with its group.
+    """
+    drawn = F.pmod(F.xxhash64(F.lit("representative"), "set_id"), F.ceil(F.col("sets") / REPRESENTATIVES)) == 0
+    parts = F.when(drawn, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block_of(F.col("blocks"))))
+    blocks = large.select("hub", F.explode(parts).alias("i"), "set_id").select("hub", "i", F.col("i").alias("j"), "set_id")
+    links = link_blocks(docs, rows, blocks).checkpoint()
+    roots = bounded_broadcast(connected_components(links).select(F.col("a").alias("set_id"), F.col("b").alias("_root")))
+    joined = large.select("hub", "set_id", "n_shingles").join(roots, "set_id", "left").withColumn(
+        "_root", F.coalesce("_root", "set_id")).checkpoint()
+    most = joined.groupBy("hub", "_root").count().groupBy("hub").agg(F.max_by("_root", F.struct("count", "_root")).alias("_most"))
+    return links, joined.join(bounded_broadcast(most), "hub").select("hub", "set_id", "n_shingles", (F.col("_root") != F.col("_most")).alias("loose"))
+
+
+def link_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links (a, b) between different sets, enough to join every component."""
+    postings = rows.select("set_id", "n_shingles", F.explode("prefix").alias("shingle"))
+    shared = postings.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
+    shared = bounded_broadcast(shared.where("hub != last").select("shingle", "hub"), stored=True)
+    members = postings.join(shared, "shingle").select("hub", "set_id", "n_shingles").distinct().checkpoint()
+    groups = members.groupBy("hub").agg(count_blocks(F.lit(True)).alias("blocks"), F.count(F.lit(1)).alias("sets")).checkpoint()
+    large = groups.where("blocks > 1")
+    links, loose = None, members.withColumn("loose", F.lit(True))
+    if not large.isEmpty():
+        large = bounded_broadcast(large)
+        links, settled = settle_large_groups(docs, rows, members.join(large, "hub"))
+        loose = loose.join(large, "hub", "left_anti").unionByName(settled).checkpoint()
+    # Loose sets meet all of their group, the others only the loose ones: blocks of loose sets come first.
+    sizes = loose.groupBy("hub").agg(count_blocks(F.col("loose")).alias("first"), count_blocks(~F.col("loose")).alias("rest"))
+    own = F.when(F.col("loose"), block_of(F.col("first"))).otherwise(F.col("first") + block_of(F.col("rest")))
+    met = F.when(F.col("loose"), F.col("first") + F.col("rest")).otherwise(F.col("first"))
+    blocks = loose.join(bounded_broadcast(sizes.where("first > 0"), stored=True), "hub").withColumn("_own", own).withColumn(
+        "_other", F.explode(F.sequence(F.lit(0), met - 1))).select(
+        "hub", F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j"), "set_id")
+    found = link_blocks(docs, rows, blocks)
+    return found if links is None else found.unionByName(links)
+
+
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the least ``doc_id`` among the documents reachable by
     links; one row of each component is ``kept``, one with that id. Documents
-    without words (or with a null text) are linked with nothing.
+    without words (or with a null text) are linked with nothing. An empty
+    table gives an empty one; other columns of ``docs`` are ignored.
     """
     rows = write_prefixes(docs, *count_repeated(docs)).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     roots = connected_components(link_sets(docs, rows.where("n_shingles > 0")))
