@@ -11,7 +11,8 @@ from odd_documents import prose
 
 from smogwatch.llm import page_text, url_rules
 
-RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.example.net", "/", "allow"), ("org", "/fr/", "allow"), ("example.net", "/en/", "block")]
+RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.example.net", "/", "allow"), ("org", "/fr/", "allow"), ("example.net", "/en/", "block"),
+         ("net", "/en/x", "allow"), ("example.net", "/e", "block"), ("b.a.example.net", "", "block"), ("net", "/fr/a-long-path", "allow")]
 
 
 def judge_slowly(url: str | None) -> tuple:
@@ -29,7 +30,7 @@ def judge_slowly(url: str | None) -> tuple:
 def test_url_rules(spark, ranges):
     draw = random.Random(4)
     hosts = ["example.net", "www.EXAMPLE.net", "a.example.net", "b.a.example.net", "ample.net", "net", "x.org", "org", "example-net", "", "netx", "é.net"]
-    urls = [f"http://{draw.choice(hosts)}{draw.choice(['', '/', '/en/', '/en/x?y=/fr/', '/fr/#a', '?q=://b', '#/en/'])}" for _ in range(300)]
+    urls = [f"http://{draw.choice(hosts)}{draw.choice(['', '/', '/en/', '/en/x?y=/fr/', '/fr/#a', '/fr/a-long-path/x', '/en', '/f', '?q=://b', '#/en/'])}" for _ in range(300)]
     urls += ["http://www.example.net/en/hot"] * 150 + [None, "", "no scheme", "://", "a\nb://org/fr/\nx", "HTTP://x.org/fr/"]
     pages = spark.createDataFrame([(n // 2, url, 1) for n, url in enumerate(urls)], "page_id long, url string, part int")
     rules = spark.createDataFrame(RULES, "host string, path string, action string")
