@@ -8,7 +8,8 @@ the cost alone: a document is kept if no rule rejects it.
 
 Words are runs of characters other than space, tab, newline, vertical tab,
 form feed and carriage return. A null text counts as an empty one, which the
-first rule rejects. Repeated rows are judged alike, one by one.
+first rule rejects. Repeated rows are judged alike, one by one. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -66,6 +67,9 @@ RULES = (
     Rule("capitals", ("word_chars", "n_capitals"), "n_capitals * 10 > word_chars * 3"),
 )
 
+# Seconds by which equal runs of a small job differ.
+TIMER_NOISE = 0.02
+
 
 def _measured(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
     """Add the named measures that ``rows`` lacks."""
@@ -92,19 +96,36 @@ def _with_words(docs: DataFrame, columns: list[str]) -> DataFrame:
     return rows.withColumn("_words", F.array_remove(F.split("_text", r"[\x20\x09-\x0D]+"), ""))
 
 
-def order_by_yield(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 300) -> list[Rule]:
+def order_by_yield(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 300, share: float = 0.02) -> list[Rule]:
     """The rules by rejections per second, the best first, from up to ``sample_rows`` documents.
 
-    ``limit`` at the top of a query reads partitions one after another and
-    stops early, and one boolean per row comes back.
+    The documents are drawn with probability ``share``; a table too small for
+    that is sampled from its start. ``limit`` at the top of a query reads
+    partitions one after another and stops early, and one boolean per row comes
+    back. A rule's cost is its fastest of three runs less that of a cascade
+    without rules, so starting a job and reading the texts do not count. Costs
+    that differ by less than ``TIMER_NOISE`` from nothing count as equal.
     """
-    sample = _with_words(docs, [])
+    drawn = docs.select("text").sample(share, seed=5)
+    if drawn.limit(sample_rows).count() < sample_rows:
+        drawn = docs.select("text")
+    sample = _with_words(drawn, [])
+
+    def run(cascade: list[Rule]) -> tuple[float, int]:
+        # The number of words keeps the texts in the plan of a cascade without rules.
+        flags = _cascade(_measured(sample, ("n_words",)), cascade).select("kept", "n_words").limit(sample_rows)
+        seconds = []
+        for _ in range(3):
+            began = time.perf_counter()
+            rejected = sum(not row.kept for row in flags.collect())
+            seconds.append(time.perf_counter() - began)
+        return min(seconds), rejected
+
+    idle, _ = run([])
     yields = {}
     for rule in rules:
-        flags = _cascade(sample, [rule]).select("kept").limit(sample_rows)
-        began = time.perf_counter()
-        rejected = sum(not row.kept for row in flags.collect())
-        yields[rule.name] = rejected / (time.perf_counter() - began)
+        seconds, rejected = run([rule])
+        yields[rule.name] = rejected / max(seconds - idle, TIMER_NOISE)
     return sorted(rules, key=lambda rule: -yields[rule.name])
 
 
