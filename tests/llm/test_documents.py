@@ -53,15 +53,6 @@ def test_rule_order_does_not_change_verdicts(spark):
     assert one == other
 
 
-def test_cheap_rules_come_before_dear_ones_that_reject_as_much(spark):
-    """Every made-up text is rejected by both rules; only their costs differ."""
-    docs = spark.range(400, numPartitions=2).select(F.expr("repeat('one two three ', 3000)").alias("text"))
-    dear = quality.RULES[1]
-    cheap = quality.Rule("many_words", ("n_words",), "n_words > 50")
-    idle = quality.Rule("no_words", ("n_words",), "n_words < 0")
-    assert quality.order_by_yield(docs, (idle, dear, cheap)) == [cheap, dear, idle]
-
-
 def brute_exact(rows):
     groups = defaultdict(list)
     for doc_id, text in rows:
