@@ -39,7 +39,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def packing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The places of all pieces in sequences of 2048 tokens."""
+    """The token ids of all documents, cut into pieces that fill sequences of 2048 tokens."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 

@@ -153,6 +153,8 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Where every piece of every document goes, with a checksum of its ids in place of the ids."""
-    pieces = cut_pieces(docs, tokenizer_file, size)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), size)
+    """Every piece of every document with its token ids and its place in the packed sequences.
+
+    The ids of a sequence are those of its pieces in the order of ``offset``.
+    """
+    return pack_pieces(cut_pieces(docs, tokenizer_file, size), size)

@@ -18,7 +18,7 @@ from smogwatch.llm.language_model import score_texts
 from smogwatch.llm.languages import identify_languages
 from smogwatch.llm.mixing import count_copies, draw_keys, plan_mix
 from smogwatch.llm.near_duplicates import find_near_duplicates
-from smogwatch.llm.packing import pack_documents
+from smogwatch.llm.packing import cut_pieces, pack_pieces
 from smogwatch.llm.page_text import extract_main_text
 from smogwatch.llm.quality import judge_quality
 from smogwatch.llm.sharding import assign_shards
@@ -99,7 +99,9 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every piece of every tokenized document lies in sequences of 2048 tokens."""
-    return pack_documents(read_documents(spark, base_dir), tokenizer_file("word_bpe_49k.json"))
+    pieces = cut_pieces(read_documents(spark, base_dir), tokenizer_file("word_bpe_49k.json"))
+    # A checksum stands for the ids here, so they need not be moved.
+    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -250,6 +250,22 @@ def test_packing_round_trip(spark):
     assert len(sequences) <= math.ceil(pieces["length"].sum() / 256) * 1.1 + 1
 
 
+def test_packed_documents_hold_their_token_ids(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [prose(n, 30 * n) for n in range(1, 9)]
+    packed = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, 128).collect()
+    sequences = {}
+    for piece in sorted(packed, key=lambda piece: (piece.sequence_id, piece.offset)):
+        sequences.setdefault(piece.sequence_id, []).extend(np.frombuffer(piece.ids, dtype="<u4").tolist())
+    assert all(len(ids) <= 128 for ids in sequences.values())
+    for n, text in enumerate(texts):
+        own = sorted((piece for piece in packed if piece.doc_id == n), key=lambda piece: piece.start)
+        found = [token for piece in own for token in sequences[piece.sequence_id][piece.offset:piece.offset + piece.length]]
+        assert found == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_word_ids_are_those_of_the_whole_text():
     from tokenizers import Tokenizer
 
