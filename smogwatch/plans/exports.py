@@ -93,17 +93,15 @@ def export_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Write the cleaned rows and the quarantined lines as Parquet tables under ``out_dir``.
 
-    Both come from one pass over the data lines, cached only for the
-    duration of the two writes.
+    Each is parsed where the lines are scanned. Parsed lines take many times the
+    space of the stored ones, so keeping them for the second write would cost
+    more than parsing them again.
     """
-    dl = export_data_lines(spark, base_dir).persist()
-    try:
-        cleaned = f"{out_dir.rstrip('/')}/export_rows"
-        quarantine = f"{out_dir.rstrip('/')}/export_quarantine"
-        typed_rows(dl.where(F.size("fields") == FIELD_COUNT)).write.mode("errorifexists").parquet(cleaned)
-        quarantine_lines(dl).write.mode("errorifexists").parquet(quarantine)
-    finally:
-        dl.unpersist()
+    dl = export_data_lines(spark, base_dir)
+    cleaned = f"{out_dir.rstrip('/')}/export_rows"
+    quarantine = f"{out_dir.rstrip('/')}/export_quarantine"
+    typed_rows(dl.where(F.size("fields") == FIELD_COUNT)).write.mode("errorifexists").parquet(cleaned)
+    quarantine_lines(dl).write.mode("errorifexists").parquet(quarantine)
     return {"rows": cleaned, "quarantine": quarantine}
 
 

@@ -39,3 +39,11 @@ def test_ingest_quarantines_malformed_lines(spark, scratch):
     q = spark.read.parquet(f"{scratch}/export_quarantine")
     assert set(q.columns) == {"file_id", "line_no", "reason", "line"}
     assert not compare(q, exports.export_quarantine(spark, base).toPandas())
+
+
+def test_ingest_keeps_no_parsed_lines_in_memory(spark, scratch, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("parsed lines must not be cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    exports.write_ingest(spark, data_dir("sf0.001"), scratch)
