@@ -37,6 +37,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smogwatch.llm.batches import small_batches, text_batches
 from smogwatch.llm.components import connected_components
 from smogwatch.llm.frequent import most_frequent
 from smogwatch.llm.shingles import WordHasher, shingle_sets
@@ -95,7 +96,7 @@ def write_prefixes(docs: DataFrame, shingles: np.ndarray, documents: np.ndarray)
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = common.value
         hasher = WordHasher()
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, sizes, classes, prefixes = [], [], [], []
             for found in shingle_sets(batch.column("text"), hasher):
                 ids.append(xxhash.xxh64_intdigest(found.tobytes()))
@@ -123,7 +124,7 @@ def read_sets(docs: DataFrame) -> DataFrame:
     """``set_id`` and all shingles of every document."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [found.tobytes() for found in shingle_sets(batch.column("text"), hasher)]
             ids = np.fromiter(map(xxhash.xxh64_intdigest, sets), np.uint64, len(sets))
             yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(sets, pa.binary())],
@@ -342,8 +343,9 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     without words (or with a null text) are linked with nothing. An empty
     table gives an empty one; other columns of ``docs`` are ignored.
     """
-    rows = write_prefixes(docs, *count_repeated(docs)).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    roots = connected_components(link_sets(docs, rows.where("n_shingles > 0")))
+    with text_batches(docs.sparkSession):
+        rows = write_prefixes(docs, *count_repeated(docs)).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+        roots = connected_components(link_sets(docs, rows.where("n_shingles > 0")))
     roots = bounded_broadcast(roots.select(F.col("a").alias("set_id"), F.col("b").alias("_root")))
     narrow = rows.select("doc_id", "text_key", "set_id", "n_shingles", "_row")
     written = narrow.where("n_shingles > 0").join(roots, "set_id", "left").withColumn(

@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smogwatch.llm.batches import small_batches, text_batches
 from smogwatch.llm.numbering import number_within
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-CACHED_WORDS = 600_000
+CACHED_WORDS = 150_000
 
 
 PUNCTUATION = ".,;:!?*#$%&)"
@@ -42,13 +43,24 @@ class WordIds(dict):
     those of its words in a row, and most words need the tokenizer only once.
     Words of letters alone go straight to the merges; the tokenizer's own
     splitting costs several times as much.
+
+    At most about twice ``CACHED_WORDS`` are held: the latest ones, and those
+    held when ``make_room`` was last needed.
     """
 
     def __init__(self, tokenizer) -> None:
         super().__init__()
-        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        self.tokenizer, self.merge, self.earlier = tokenizer, tokenizer.model.tokenize, {}
+
+    def make_room(self) -> None:
+        if len(self) > CACHED_WORDS:
+            self.earlier = dict(self)
+            self.clear()
 
     def __missing__(self, word: bytes) -> bytes:
+        if word in self.earlier:
+            self[word] = ids = self.earlier[word]
+            return ids
         text = word.decode()
         stem = text.rstrip(PUNCTUATION)
         if stem != text and stem.lower().isalpha():
@@ -81,7 +93,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS
         from tokenizers import Tokenizer
 
         ids_of = WordIds(Tokenizer.from_str(definition.value))
-        for batch in batches:
+        for batch in small_batches(batches):
             owner, start, ids, total = [], [], [], []
             for row, text in enumerate(batch.column("text").cast(pa.binary())):
                 tokens = b"".join(map(ids_of.__getitem__, (text.as_py() or b"").split())) + end
@@ -90,8 +102,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS
                     start.append(at // 4)
                     ids.append(tokens[at:at + 4 * size])
                     total.append(len(tokens) // 4)
-                if len(ids_of) > CACHED_WORDS:
-                    ids_of.clear()
+                ids_of.make_room()
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(owner, pa.int32())), pa.array(start, pa.int64()),
                  pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(total, pa.int64())],
@@ -141,7 +152,8 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
     An empty table gives no rows.
     """
-    stored = pieces.checkpoint()
+    with text_batches(pieces.sparkSession):
+        stored = pieces.checkpoint()
     counts = {row.length: row["count"] for row in stored.groupBy("length").count().collect()}
     places = stored.sparkSession.createDataFrame(
         lay_out(pack_histogram(counts, size)), "length long, _first long, _last long, _sequence long, offset long")

@@ -10,11 +10,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from odd_documents import no_documents, odd_documents, odd_texts, prose
 from pyspark.sql import functions as F
 
-from smogwatch.llm import exact_dedup, frequent, language_model, languages, mixing, near_duplicates, packing, quality, selection, sharding
+from smogwatch.llm import batches, exact_dedup, frequent, language_model, languages, mixing, near_duplicates, packing, quality, selection, sharding
 
 
 def words_of(text: str | None) -> list[str]:
@@ -279,6 +280,39 @@ def test_word_ids_are_those_of_the_whole_text():
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_small_batches_bound_texts_and_keep_all_rows():
+    texts = [None, "", "a" * 50, "b" * 300, None, *["cd" * 20] * 30, "e" * 120]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    parts = list(batches.small_batches(iter([batch, batch.slice(0, 0)]), most=100))
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+    assert all(sum(len(text or "") for text in part["text"].to_pylist()[1:]) < 100 for part in parts)
+
+
+def test_packing_reads_few_texts_at_a_time(spark):
+    def lengths(parts):
+        for part in parts:
+            yield pa.RecordBatch.from_pydict({"length": pa.array([len(part)] * len(part), pa.int64())})
+
+    before = spark.conf.get(batches.ROWS_SETTING)
+    pieces = spark.range(3000).coalesce(1).mapInArrow(lengths, "length long").selectExpr(
+        "monotonically_increasing_id() AS doc_id", "0L AS start", "length", "length AS doc_tokens")
+    assert {row.length for row in packing.pack_pieces(pieces, 4096).select("length").collect()} == {batches.TEXT_ROWS}
+    assert spark.conf.get(batches.ROWS_SETTING) == before
+
+
+def test_token_ids_are_the_same_with_little_room_for_words(monkeypatch):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = [word for _, text in odd_texts() for word in (text or "").encode().split()][:400]
+    roomy, small = packing.WordIds(tokenizer), packing.WordIds(tokenizer)
+    monkeypatch.setattr(packing, "CACHED_WORDS", 20)
+    for word in words * 2:
+        assert small[word] == roomy[word]
+        small.make_room()
+        assert len(small) + len(small.earlier) <= 2 * 25
+
+
 def test_histogram_packs_every_length():
     counts = {2048: 3, 1500: 10, 700: 7, 548: 12, 100: 40, 1: 5}
     patterns = packing.pack_histogram(counts)
